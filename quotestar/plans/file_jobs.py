@@ -48,3 +48,37 @@ def raw_zone_daily_counts(spark: SparkSession, folder: str, view: str = "raw_sna
                     F.coalesce("valid_paths", F.lit(0)).cast("long").alias("valid_paths"),
                     F.coalesce("data_rows", F.lit(0)).cast("long").alias("data_rows"),
                     F.coalesce("coins", F.lit(0)).cast("long").alias("coins")))
+
+
+def raw_files_stage_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Append every landed CSV copy that parses to the date-partitioned stage.
+
+    No deduplication: a path landed twice contributes both copies, and rows
+    without a coin_id are appended too. A copy with a wrong header or an
+    unparsable value appends nothing and is listed by ``rejected_files``.
+    """
+    from quotestar.session import fresh_dir, freeze
+    from quotestar.warehouse import Warehouse
+
+    v = validated_files(spark, folder)
+    ok = v.where(F.col("problem").isNull() | (F.col("problem") == "coin_id"))
+    rows = freeze(csvfiles.typed_rows(ok, ("file_id",)))
+    Warehouse(spark, fresh_dir(spark, "raw-stage")).stage(rows, mode="append")
+    return rows
+
+
+def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed copies a strict load rejects, with the reason."""
+    v = validated_files(spark, folder)
+    return v.where(F.col("problem").isin("header", "value")).select("file_id", "path", "problem")
+
+
+def stage_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the current raw zone as one headed CSV per snapshot date and read it back."""
+    from quotestar.functions.selection import current_rows
+    from quotestar.session import fresh_dir
+    from quotestar.sources.tables import quotes
+
+    root = fresh_dir(spark, "csv-export")
+    csvfiles.write_snapshot_csv(current_rows(quotes(spark, folder)), root)
+    return csvfiles.read_snapshot_csv(spark, root)
