@@ -26,8 +26,13 @@ def latest_copies(quotes: DataFrame) -> DataFrame:
 
 
 def drop_repeats(quotes: DataFrame) -> DataFrame:
-    """Each landed line once."""
-    return quotes.dropDuplicates(LINE_KEY)
+    """Each landed line once.
+
+    Copies of a line are identical rows, so a whole-row distinct is exact; it
+    groups on the columns alone (no aggregate buffers), which Spark runs as a
+    hash aggregate with a map-side combine.
+    """
+    return quotes.distinct()
 
 
 def current_rows(quotes: DataFrame) -> DataFrame:

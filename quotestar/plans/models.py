@@ -39,7 +39,8 @@ def return_profiles(daily: DataFrame, min_returns: int = 10) -> DataFrame:
 def asset_return_clusters(spark: SparkSession, folder: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster coins by mean return, volatility, worst day and size (k-means on
     standardised features)."""
-    prof = return_profiles(_daily(spark, folder))
+    # Iterative training reads the features many times: keep them in memory.
+    prof = return_profiles(_daily(spark, folder)).cache()
     feats = ["mean_return", "volatility", "worst_return", "log_cap"]
     n = prof.count()
     if n == 0:
@@ -78,7 +79,7 @@ def direction_features(daily: DataFrame) -> DataFrame:
 def next_day_direction_model(spark: SparkSession, folder: str, train_share: float = 0.8) -> DataFrame:
     """Train a logistic regression on the earlier dates and evaluate it on the
     later ones; one row of metrics per split."""
-    data = direction_features(_daily(spark, folder))
+    data = direction_features(_daily(spark, folder)).cache()
     cut = data.select(F.unix_date("snapshot_date").cast("double").alias("d")).approxQuantile("d", [train_share], 0.001)
     schema = "split string, rows bigint, positives bigint, accuracy double, auc double, base_rate double"
     if not cut:

@@ -27,13 +27,15 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
 def write_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows under ``batch_id``; a replay overwrites them."""
     out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if partitions:
+        out = out.repartition(*partitions)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions, "batch_id").parquet(path))
 
 
 def replace_partitions(df: DataFrame, path: str, column: str) -> None:
     """Overwrite the partitions of ``column`` present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
 

@@ -101,11 +101,11 @@ def start_new_coins(stream: DataFrame, known: DataFrame, root: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("coin_id").isNotNull()).join(known_ids, "coin_id", "left_anti")
-        first = rows.groupBy("coin_id").agg(F.min(F.struct(
-            F.col("landed_at"), F.col("snapshot_date"), F.col("name").isNull().alias("_nn"),
-            F.col("name"))).alias("f")).select(
-            "coin_id", F.col("f.landed_at").alias("first_landed_at"),
-            F.col("f.snapshot_date").alias("first_snapshot_date"), F.col("f.name").alias("first_name"))
+        first = rows.groupBy("coin_id").agg(
+            F.min(F.struct("landed_at", "snapshot_date")).alias("f"),
+            F.min(F.struct(F.col("landed_at"), F.col("name").isNull().alias("_nn"), F.col("name"))).alias("n"),
+        ).select("coin_id", F.col("f.landed_at").alias("first_landed_at"),
+                 F.col("f.snapshot_date").alias("first_snapshot_date"), F.col("n.name").alias("first_name"))
         try:
             seen = spark.read.parquet(alert_path).where(F.col("batch_id") < batch_id).select("coin_id")
             first = first.join(seen, "coin_id", "left_anti")

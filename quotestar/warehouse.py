@@ -84,9 +84,10 @@ class Warehouse:
         return df
 
     def _append(self, table: str, rows: DataFrame) -> None:
-        w = rows.write.mode("append")
         if table in PARTITIONED:
-            w = w.partitionBy(PARTITIONED[table])
+            w = rows.hint("rebalance", PARTITIONED[table]).write.mode("append").partitionBy(PARTITIONED[table])
+        else:
+            w = rows.write.mode("append")
         w.parquet(self.path(table))
 
     def _replace_partitions(self, table: str, rows: DataFrame) -> None:
