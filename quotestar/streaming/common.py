@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotestar.sources.tables import table_path
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -17,8 +16,9 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
     New files matching ``name*.parquet`` are picked up as they arrive; the
     schema is taken from the files already there.
     """
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -51,3 +51,13 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 def touched(df: DataFrame, column: str) -> list:
     """Distinct values of a partition column in one micro-batch (a short list)."""
     return [r[0] for r in df.select(column).distinct().collect() if r[0] is not None]
+
+
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A batch-keyed sink as a table; a sink that never received rows is empty."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
