@@ -52,6 +52,7 @@ def star_schema_create(spark: SparkSession, folder: str) -> DataFrame:
     """Create the four warehouse tables, seed them with the existing state, and
     report each table's rows."""
     wh = Warehouse(spark, fresh_dir(spark, "create"))
+    wh.create()
     wh.seed(assets=tables.asset_dim(spark, folder), dates=tables.date_dim(spark, folder),
             fact=tables.snapshot_fact(spark, folder))
     counts = [wh.read(t).agg(F.lit(t).alias("table"), F.count(F.lit(1)).alias("rows"))

@@ -50,7 +50,6 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.now = now if now is not None else F.current_timestamp()
-        self.create()
 
     # -- tables ------------------------------------------------------------
     def path(self, table: str) -> str:
@@ -70,8 +69,14 @@ class Warehouse:
             writer.parquet(self.path(name))
 
     def read(self, table: str) -> DataFrame:
+        """A table as a DataFrame; a table never written to reads as empty."""
         schema = SCHEMAS[table]
-        df = self.spark.read.schema(schema).parquet(self.path(table))
+        try:
+            df = self.spark.read.schema(schema).parquet(self.path(table))
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            df = self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames())
 
     def stage_rows(self, start=None, end=None) -> DataFrame:
@@ -148,7 +153,9 @@ class Warehouse:
     def load_facts(self, stage: DataFrame, mode: str = "replace") -> None:
         """Write the fact rows of ``stage`` (dimensions must already hold its keys)."""
         rows = require(self.fact_rows(stage), REQUIRED["fact"], "fact").withColumn("insert_ts", self.now)
-        rows = rows.select(*FACT_SCHEMA.fieldNames())
+        self._write_facts(rows.select(*FACT_SCHEMA.fieldNames()), mode)
+
+    def _write_facts(self, rows: DataFrame, mode: str) -> None:
         if mode == "replace":
             self._replace_partitions("fact", rows)
         elif mode == "append":
@@ -161,21 +168,19 @@ class Warehouse:
         """Load snapshot rows of any set of dates: (land,) stage, dimensions, fact.
 
         Rows without a coin_id must be set aside by the caller; they are
-        rejected here. Returns the fact rows of the loaded dates.
+        rejected here. Returns the fact rows written for the loaded dates.
+        The rows are frozen once, so every step reads the same input and the
+        stage need not be read back; dimensions are written before the fact.
         """
-        rows = require(snapshot.select(*STAGE_COLUMNS), ["coin_id"], "stage")
-        rows = freeze(rows)
-        dates = [r["snapshot_date"] for r in rows.select("snapshot_date").distinct().collect()]
+        rows = freeze(require(snapshot.select(*STAGE_COLUMNS), ["coin_id"], "stage"))
         if land:
             self.land(rows)
         self.stage(rows, mode)
-        staged = self.read("stage").where(F.col("snapshot_date").isin(dates)) if dates else rows.limit(0)
-        if mode == "append":
-            staged = rows
-        self.upsert_assets(staged, variants)
-        self.upsert_dates(staged)
-        self.load_facts(staged, mode)
-        return self.facts(dates)
+        self.upsert_assets(rows, variants)
+        self.upsert_dates(rows)
+        facts = freeze(require(self.fact_rows(rows), REQUIRED["fact"], "fact").withColumn("insert_ts", self.now))
+        self._write_facts(facts.select(*FACT_SCHEMA.fieldNames()), mode)
+        return facts.select(*FACT_COLUMNS)
 
     def facts(self, dates: list | None = None) -> DataFrame:
         """Fact rows (without insert time), optionally of the given dates only."""
