@@ -62,8 +62,7 @@ def fact_load(spark: SparkSession, folder: str) -> DataFrame:
     stage = stage_of_quotes(tables.quotes(spark, folder))
     wh.upsert_assets(stage)
     wh.upsert_dates(stage)
-    wh.load_facts(stage, mode="replace")
-    return wh.facts()
+    return wh.load_facts(stage, mode="replace")
 
 
 def kept_daily_rows(q: DataFrame, n: int = 10) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotestar.sources.writes import spread
+
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -28,14 +30,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[str,
     """Write one micro-batch's rows under ``batch_id``; a replay overwrites them."""
     out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
     if partitions:
-        out = out.repartition(*partitions)
+        out = spread(out, *partitions)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions, "batch_id").parquet(path))
 
 
 def replace_partitions(df: DataFrame, path: str, column: str) -> None:
     """Overwrite the partitions of ``column`` present in ``df``."""
-    (df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (spread(df, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
 

@@ -23,6 +23,7 @@ from quotestar.schemas import (ASSET_COLUMNS, ASSET_SCHEMA, DATE_COLUMNS, DATE_S
                                FACT_COLUMNS, FACT_SCHEMA, REQUIRED, STAGE_COLUMNS, STAGE_SCHEMA)
 from quotestar.session import freeze
 from quotestar.sources.csvfiles import read_snapshot_csv, write_snapshot_csv
+from quotestar.sources.writes import spread
 
 SCHEMAS = {"stage": STAGE_SCHEMA, "asset_dim": ASSET_SCHEMA, "date_dim": DATE_SCHEMA,
            "fact": FACT_SCHEMA}
@@ -90,7 +91,8 @@ class Warehouse:
 
     def _append(self, table: str, rows: DataFrame) -> None:
         if table in PARTITIONED:
-            w = rows.hint("rebalance", PARTITIONED[table]).write.mode("append").partitionBy(PARTITIONED[table])
+            part = PARTITIONED[table]
+            w = spread(rows, part).write.mode("append").partitionBy(part)
         else:
             w = rows.write.mode("append")
         w.parquet(self.path(table))
@@ -98,7 +100,7 @@ class Warehouse:
     def _replace_partitions(self, table: str, rows: DataFrame) -> None:
         """Overwrite exactly the date partitions present in ``rows``."""
         part = PARTITIONED[table]
-        (rows.hint("rebalance", part).write.mode("overwrite")
+        (spread(rows, part).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.path(table)))
 
     def seed(self, assets: DataFrame | None = None, dates: DataFrame | None = None,
@@ -109,7 +111,7 @@ class Warehouse:
         if dates is not None:
             self._append("date_dim", dates.select(*DATE_SCHEMA.fieldNames()))
         if fact is not None:
-            self._append("fact", fact.select(*FACT_SCHEMA.fieldNames()).hint("rebalance", "snapshot_date"))
+            self._append("fact", fact.select(*FACT_SCHEMA.fieldNames()))
 
     # -- raw zone ----------------------------------------------------------
     def land(self, snapshot: DataFrame) -> None:
@@ -150,10 +152,13 @@ class Warehouse:
     def unresolved(self, stage: DataFrame) -> DataFrame:
         return unresolved(stage, self.read("asset_dim"), self.read("date_dim"))
 
-    def load_facts(self, stage: DataFrame, mode: str = "replace") -> None:
-        """Write the fact rows of ``stage`` (dimensions must already hold its keys)."""
+    def load_facts(self, stage: DataFrame, mode: str = "replace") -> DataFrame:
+        """Write the fact rows of ``stage`` (dimensions must already hold its keys);
+        return the rows written, without their insert time."""
         rows = require(self.fact_rows(stage), REQUIRED["fact"], "fact").withColumn("insert_ts", self.now)
-        self._write_facts(rows.select(*FACT_SCHEMA.fieldNames()), mode)
+        rows = freeze(rows.select(*FACT_SCHEMA.fieldNames()))
+        self._write_facts(rows, mode)
+        return rows.select(*FACT_COLUMNS)
 
     def _write_facts(self, rows: DataFrame, mode: str) -> None:
         if mode == "replace":

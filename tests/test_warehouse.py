@@ -130,3 +130,16 @@ def test_number_rows_equals_row_number(spark, sf001):
     joined = ours.join(ref, ["o_orderkey", "o_orderdate"])
     assert joined.count() == orders.count()
     assert joined.where(F.col("_rn") != F.col("_ref")).count() == 0
+
+
+def test_group_median_matches_sorting(spark):
+    from quotestar.operators.order_stats import group_median
+    # Made-up groups: one hot group with many repeated values, odd and even sizes, nulls.
+    rows = [("hot", float(i % 7)) for i in range(5001)] + [("even", 1.0), ("even", 4.0), ("even", 2.0),
+                                                            ("even", 10.0), ("one", 3.5), ("one", None)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(5)
+    got = {r.k: r.median for r in group_median(df.withColumn("id", F.monotonically_increasing_id()), ["k"], "v").collect()}
+    import statistics
+    for k in ("hot", "even", "one"):
+        vals = [v for kk, v in rows if kk == k and v is not None]
+        assert got[k] == statistics.median(vals)
