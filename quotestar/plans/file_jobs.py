@@ -60,10 +60,12 @@ def raw_files_stage_load(spark: SparkSession, folder: str) -> DataFrame:
     from quotestar.session import fresh_dir, freeze
     from quotestar.warehouse import Warehouse
 
-    v = validated_files(spark, folder)
+    v = freeze(validated_files(spark, folder))
     ok = v.where(F.col("problem").isNull() | (F.col("problem") == "coin_id"))
     rows = freeze(csvfiles.typed_rows(ok, ("file_id",)))
-    Warehouse(spark, fresh_dir(spark, "raw-stage")).stage(rows, mode="append")
+    wh = Warehouse(spark, fresh_dir(spark, "raw-stage"))
+    wh.report("rejected_files", v.where(F.col("problem").isin("header", "value")).select("file_id", "path", "problem"))
+    wh.stage(rows, mode="append")
     return rows
 
 

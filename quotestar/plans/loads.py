@@ -78,7 +78,9 @@ def quarantined_rows(q: DataFrame) -> DataFrame:
 def history_backfill(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Every raw-zone date in one pass: top 10 per day, new keys, fact partitions replaced."""
     wh = existing_warehouse(spark, folder, "backfill")
-    kept = kept_daily_rows(tables.quotes(spark, folder), n)
+    q = tables.quotes(spark, folder)
+    wh.report("quarantine", quarantined_rows(q))
+    kept = kept_daily_rows(q, n)
     return wh.load(kept, mode="replace", variants="first")
 
 
@@ -114,9 +116,10 @@ def fact_backfill_replace(spark: SparkSession, folder: str, end: str = HISTORY_E
     wh = Warehouse(spark, fresh_dir(spark, "fact-backfill"))
     wh.seed(assets=tables.asset_dim(spark, folder), dates=tables.date_dim(spark, folder),
             fact=old.where(~F.col("snapshot_date").isin(dates)) if dates else old)
+    wh.report("unresolved", unresolved(daily, wh.read("asset_dim"), wh.read("date_dim")))
     fresh = resolve_keys(daily, wh.read("asset_dim"), wh.read("date_dim")).withColumn("insert_ts", wh.now)
     fresh = require(fresh, ["date_key", "asset_key", "snapshot_date"], "fact").select(*FACT_SCHEMA.fieldNames())
-    wh._replace_partitions("fact", fresh)
+    wh._replace_partitions("fact", freeze(fresh))
     return wh.facts()
 
 
@@ -172,11 +175,20 @@ def snapshot_from_responses(checked: DataFrame, currency: str | None = "usd", n:
     return top_n_by_market_cap(items, n, groups=("currency", "snapshot_date"))
 
 
+def unusable(checked: DataFrame) -> DataFrame:
+    """Responses that cannot be loaded, with status and reason."""
+    return checked.where(~F.col("usable") | ~F.coalesce(F.col("ids_present"), F.lit(False))).select(
+        "response_id", "fetched_at", "currency", "status",
+        F.coalesce("reason", F.lit("missing_id")).alias("reason"))
+
+
 def market_snapshot_extract(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """For every fetch date, the latest usable usd response's top 10, landed as CSV."""
-    checked = payloads.check_market_responses(tables.responses(spark, folder))
+    checked = freeze(payloads.check_market_responses(tables.responses(spark, folder)))
     rows = freeze(snapshot_from_responses(checked, "usd", n).select(*STAGE_COLUMNS))
-    Warehouse(spark, fresh_dir(spark, "extract")).land(rows)
+    wh = Warehouse(spark, fresh_dir(spark, "extract"))
+    wh.report("unusable_responses", unusable(checked))
+    wh.land(rows)
     return rows
 
 

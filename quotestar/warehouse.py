@@ -113,6 +113,11 @@ class Warehouse:
         if fact is not None:
             self._append("fact", fact.select(*FACT_SCHEMA.fieldNames()))
 
+    def report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append rows to a side table of the warehouse (quarantine, rejects, gaps)."""
+        rows.write.mode("append").parquet(f"{self.root}/reports/{name}")
+        return rows
+
     # -- raw zone ----------------------------------------------------------
     def land(self, snapshot: DataFrame) -> None:
         """Write each snapshot date as one headed CSV; a date reuses its path."""
