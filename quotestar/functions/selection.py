@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The columns that identify one landed line; rows equal in them are copies.
-LINE_KEY = ["source_file", "line_no", "landed_at"]
 PAGE_PREFIX = "raw/crypto_snapshot_"
 
 
@@ -56,12 +54,6 @@ def arg_max(df: DataFrame, keys: Sequence[str], order: Sequence, keep: Sequence[
     return picked.select(*keys, *[F.col(f"{alias}.{c}").alias(c) for c in keep if c not in keys])
 
 
-def nulls_last(c) -> list[Column]:
-    """Sort terms placing nulls after values when used in an ascending struct order."""
-    c = F.col(c) if isinstance(c, str) else c
-    return [c.isNull(), c]
-
-
 def daily_rows(current: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per (coin_id, snapshot_date): greatest landed_at, source_file, line_no.
 

@@ -75,10 +75,4 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(uri: str) -> str:
-    """Path part of a ``file:`` URI, for tests that inspect written files."""
-    return uri[len("file:"):] if uri.startswith("file:") else uri
-
-
-__all__ = ["build_session", "shared_dir", "fresh_dir", "freeze", "local_path",
-           "RECOMMENDED_CONF"]
+__all__ = ["build_session", "shared_dir", "fresh_dir", "freeze", "RECOMMENDED_CONF"]

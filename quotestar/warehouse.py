@@ -39,11 +39,6 @@ def require(df: DataFrame, columns: Iterable[str], table: str) -> DataFrame:
     return out
 
 
-def count_nulls(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """One row with the number of nulls per column, for reports."""
-    return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-
-
 class Warehouse:
     """A warehouse under ``root`` (a folder the whole cluster can reach)."""
 
@@ -223,4 +218,4 @@ class Warehouse:
         return self.read("date_dim").select(*DATE_COLUMNS)
 
 
-__all__ = ["Warehouse", "require", "count_nulls"]
+__all__ = ["Warehouse", "require"]
