@@ -27,18 +27,29 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows under ``batch_id``; a replay overwrites them."""
-    out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    if partitions:
-        out = spread(out, *partitions)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions, "batch_id").parquet(path))
+    """Write one micro-batch's rows under ``batch_id``; a replay overwrites them.
+
+    The rows are kept in memory for the write only: sizing and range sampling
+    read them, and recomputing them (a parse, a top N) would triple the work.
+    """
+    out = df.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+    try:
+        arranged = spread(out, *partitions) if partitions else out
+        (arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions, "batch_id").parquet(path))
+    finally:
+        out.unpersist()
 
 
 def replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Overwrite the partitions of ``column`` present in ``df``."""
-    (spread(df, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+    """Overwrite the partitions of ``column`` present in ``df`` (kept in memory
+    for the write, which reads it three times)."""
+    rows = df.persist()
+    try:
+        (spread(rows, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(path))
+    finally:
+        rows.unpersist()
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
