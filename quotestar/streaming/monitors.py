@@ -54,33 +54,53 @@ ORDER = ["landed_at", "source_file", "line_no"]
 
 def start_price_jumps(stream: DataFrame, root: str, threshold: float = 0.1):
     """Alert when a coin's price moves more than ``threshold`` from its previous
-    arrived observation. The last observation per coin of every batch is kept
-    in ``root/last``; a batch's first row per coin takes the latest one kept by
-    earlier batches."""
+    arrived observation.
+
+    State is the last observation per coin, one row per coin: every batch
+    writes the full state under its batch id, merged from the previous
+    batch's state and its own rows, and reads only the previous batch's
+    state. Rows inside a batch are lagged per (coin, landing hour), so a hot
+    coin is split over its hours.
+    """
     spark = stream.sparkSession
-    last_path, alert_path = f"{root}/last", f"{root}/alerts"
+    state_path, alert_path = f"{root}/state", f"{root}/alerts"
+    keep = ["coin_id", *ORDER, "price_usd"]
+
+    def previous_state(batch_id: int) -> DataFrame | None:
+        if batch_id == 0:
+            return None
+        try:
+            states = spark.read.parquet(state_path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+        last = states.where(F.col("batch_id") == batch_id - 1)
+        if last.limit(1).count() == 0:
+            # Batch ids run consecutively; look further back only after a gap.
+            older = states.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+            if older is None:
+                return None
+            last = states.where(F.col("batch_id") == older)
+        return last.select(*keep)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("coin_id").isNotNull() & (F.col("price_usd") > 0)).select(
             "coin_id", "source_file", "line_no", "landed_at", "snapshot_date", "price_usd")
         rows = rows.withColumn("_hour", utc_hour("landed_at"))
         lagged = lag_in_arrival_order(rows, "coin_id", ORDER, "price_usd", "_hour")
-        try:
-            kept = spark.read.parquet(last_path).where(F.col("batch_id") < batch_id)
-            before = arg_max(kept, ["coin_id"], ORDER, ["coin_id", "price_usd"]).withColumnRenamed(
-                "price_usd", "_before")
-            lagged = lagged.join(before, "coin_id", "left").withColumn(
-                "_prev", F.coalesce("_prev", "_before")).drop("_before")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
+        before = previous_state(batch_id)
+        if before is not None:
+            lagged = lagged.join(before.select("coin_id", F.col("price_usd").alias("_before")), "coin_id", "left")
+            lagged = lagged.withColumn("_prev", F.coalesce("_prev", "_before")).drop("_before")
         alerts = lagged.where(F.col("_prev").isNotNull()).select(
             "coin_id", "source_file", "line_no", "landed_at", "snapshot_date",
             F.col("_prev").alias("prev_price"), "price_usd",
             (F.col("price_usd") / F.col("_prev") - 1).alias("change")).where(
             F.abs("change") > threshold)
         write_batch(alerts, alert_path, batch_id)
-        write_batch(arg_max(rows, ["coin_id"], ORDER, ["coin_id", *ORDER, "price_usd"]), last_path, batch_id)
+        latest = rows.select(*keep) if before is None else rows.select(*keep).unionByName(before)
+        write_batch(arg_max(latest, ["coin_id"], ORDER, keep), state_path, batch_id)
 
     return run_to_end(stream, handle, f"{root}/checkpoint")
 

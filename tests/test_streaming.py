@@ -156,3 +156,18 @@ def test_ingest_rejects_bad_copies_and_keeps_latest_valid(spark, tmp_path):
     rej = {r.file_id: r.problem for r in read_sink(spark, f"{root}/rejected", "file_id long, problem string").collect()}
     assert rej == {3: "value", 4: "header", 5: "coin_id"}
     assert [r.coin_id for r in wh.assets().collect()] == ["a"]
+
+
+def test_price_jumps_resume_after_restart(spark, odd, tmp_path):
+    land = tmp_path / "land"
+    land.mkdir()
+    t = pq.read_table(f"{odd}/market_quotes.parquet").sort_by("landed_at")
+    half = t.num_rows // 2
+    pq.write_table(t.slice(0, half), str(land / "market_quotes_a.parquet"))
+    root = str(tmp_path / "jumps")
+    monitors.start_price_jumps(stream_table(spark, str(land), "market_quotes"), root)
+    pq.write_table(t.slice(half), str(land / "market_quotes_b.parquet"))
+    monitors.start_price_jumps(stream_table(spark, str(land), "market_quotes"), root)
+    got = spark.read.parquet(f"{root}/alerts").drop("batch_id")
+    assert rows(got) == rows(monitors.price_jump_alerts(spark, odd))
+    assert spark.read.parquet(f"{root}/state").select("batch_id").distinct().count() == 2
