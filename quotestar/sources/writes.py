@@ -1,9 +1,11 @@
 """Date-partitioned writes sized for the data.
 
-Rows are range-partitioned on the partition column with a row hash as
+Rows are range-partitioned on the partition columns with a row hash as
 tie-break: many small dates share one task (few tiny files, parallel tasks),
 and a large date is split over several tasks instead of landing in one. The
-task count follows the row count.
+task count follows the row count and the number of distinct dates, so a
+one-day load of a few rows is one file and a long history of small days is
+written in parallel.
 """
 
 from __future__ import annotations
@@ -15,13 +17,27 @@ from pyspark.sql import functions as F
 
 # Rows one task writes, at most (about 100 MB of Parquet for these tables).
 ROWS_PER_WRITE_TASK = 2_000_000
+# Distinct partition values per task below which more tasks do not pay off.
+VALUES_PER_WRITE_TASK = 16
+
+
+def write_tasks(rows: DataFrame, *columns: str, rows_per_task: int = ROWS_PER_WRITE_TASK) -> int:
+    """How many tasks should write ``rows`` partitioned by ``columns``."""
+    stats = rows.agg(F.count(F.lit(1)).alias("n"),
+                     F.approx_count_distinct(F.struct(*columns)).alias("d")).first()
+    by_size = math.ceil((stats["n"] or 0) / rows_per_task)
+    by_values = min(rows.sparkSession.sparkContext.defaultParallelism,
+                    math.ceil((stats["d"] or 0) / VALUES_PER_WRITE_TASK))
+    return max(1, by_size, by_values)
 
 
 def spread(rows: DataFrame, *columns: str, rows_per_task: int = ROWS_PER_WRITE_TASK) -> DataFrame:
     """Arrange ``rows`` for a write partitioned by ``columns``.
 
-    Counts the rows first, so pass a frame that is cheap to recompute
-    (frozen, cached or read straight from files).
+    Reads ``rows`` once to size the write, so pass a frame that is cheap to
+    recompute (frozen, cached or read straight from files).
     """
-    n = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
+    n = write_tasks(rows, *columns, rows_per_task=rows_per_task)
+    if n == 1:
+        return rows.coalesce(1)
     return rows.repartitionByRange(n, *[F.col(c) for c in columns], F.xxhash64(*rows.columns))
