@@ -24,7 +24,10 @@ def land_in_parts(spark, folder, table, target, parts, order="landed_at"):
     t = pq.read_table(f"{folder}/{table}.parquet").sort_by(order)
     size = -(-t.num_rows // parts)
     for p in range(parts):
-        pq.write_table(t.slice(p * size, size), f"{target}/{table}_part{p:03d}.parquet")
+        path = f"{target}/{table}_part{p:03d}.parquet"
+        pq.write_table(t.slice(p * size, size), path)
+        # Files land one after another: the stream picks them up in that order.
+        os.utime(path, (1_700_000_000 + 60 * p, 1_700_000_000 + 60 * p))
 
 
 def rows(df):
