@@ -73,3 +73,47 @@ def incremental_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
     wh.seed(assets=read_table(spark, folder, ASSET_DIM), dates=read_table(spark, folder, DATE_DIM))
     start_ingest(stream_table(spark, folder, SNAPSHOT_FILES), root, wh)
     return spark.read.parquet(f"{root}/current").select(*INGEST_COLUMNS)
+
+
+def raw_zone_stream(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Stream the raw zone's CSV files (``dt=<date>`` folders) as they land."""
+    from pyspark.sql import types as T
+
+    schema = T.StructType(csvfiles.STAGE_SCHEMA.fields + [T.StructField("dt", T.DateType())])
+    options = {k: v for k, v in csvfiles.CSV_READ_OPTIONS.items() if k != "mode"}
+    # A replaced file for a date may vanish before a replayed batch reads it.
+    return (spark.readStream.schema(schema).options(**options).option("ignoreMissingFiles", "true")
+            .csv(raw_root))
+
+
+def start_raw_zone_ingest(spark: SparkSession, raw_root: str, warehouse: Warehouse, checkpoint: str):
+    """Load whichever raw-zone dates received files since the last run.
+
+    A batch only tells which dates changed; those dates' raw partitions are
+    then read whole and loaded from the stage onward, replacing the dates. A
+    date spread over several batches, or a replayed batch, therefore loads
+    the same rows. The stream never writes to the raw zone.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        days = touched(batch, "dt")
+        if not days:
+            return
+        raw = csvfiles.read_snapshot_csv(spark, raw_root).where(F.col("snapshot_date").isin(days))
+        warehouse.load(raw.where(F.col("coin_id").isNotNull()), mode="replace")
+
+    return run_to_end(raw_zone_stream(spark, raw_root), handle, checkpoint)
+
+
+def raw_zone_stream_load(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Land the daily top-10 snapshots of the current raw zone as CSV, then load
+    the landed files into a warehouse with the raw-zone stream; returns the
+    fact rows loaded."""
+    from quotestar.plans.loads import kept_daily_rows
+    from quotestar.sources.tables import quotes
+
+    root = fresh_dir(spark, "raw-stream")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    wh.seed(assets=read_table(spark, folder, ASSET_DIM), dates=read_table(spark, folder, DATE_DIM))
+    wh.land(kept_daily_rows(quotes(spark, folder), n))
+    start_raw_zone_ingest(spark, wh.raw_root, wh, f"{root}/checkpoint")
+    return wh.facts()

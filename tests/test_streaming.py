@@ -174,3 +174,21 @@ def test_price_jumps_resume_after_restart(spark, odd, tmp_path):
     got = spark.read.parquet(f"{root}/alerts").drop("batch_id")
     assert rows(got) == rows(monitors.price_jump_alerts(spark, odd))
     assert spark.read.parquet(f"{root}/state").select("batch_id").distinct().count() == 2
+
+
+def test_raw_zone_stream_equals_batch_load_and_resumes(spark, tmp_path):
+    from tests.test_warehouse import GOLDEN
+    from quotestar.schemas import STAGE_SCHEMA
+    golden = spark.createDataFrame(GOLDEN, STAGE_SCHEMA)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    first_two = golden.where(F.col("snapshot_date") < F.lit("2024-01-07").cast("date"))
+    wh.land(first_two)
+    ingest.start_raw_zone_ingest(spark, wh.raw_root, wh, str(tmp_path / "checkpoint"))
+    assert wh.read("fact").count() == 4
+    wh.land(golden.where(F.col("snapshot_date") == F.lit("2024-01-07").cast("date")))
+    ingest.start_raw_zone_ingest(spark, wh.raw_root, wh, str(tmp_path / "checkpoint"))
+    one = Warehouse(spark, str(tmp_path / "one"))
+    one.load(golden)
+    assert rows(wh.facts()) == rows(one.facts())
+    assert rows(wh.assets()) == rows(one.assets())
+    assert rows(wh.read("stage")) == rows(one.read("stage"))
