@@ -75,10 +75,19 @@ def quarantined_rows(q: DataFrame) -> DataFrame:
     return current_rows(q).where(F.col("coin_id").isNull())
 
 
-def history_backfill(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """Every raw-zone date in one pass: top 10 per day, new keys, fact partitions replaced."""
+def history_backfill(spark: SparkSession, folder: str, n: int = 10, start: str | None = None,
+                     end: str | None = None) -> DataFrame:
+    """Every raw-zone date (or those from ``start`` to ``end``) in one pass: top 10
+    per day, new keys, fact partitions of the loaded dates replaced.
+
+    Rows without a coin_id are set aside in the warehouse's quarantine report.
+    """
     wh = existing_warehouse(spark, folder, "backfill")
     q = tables.quotes(spark, folder)
+    if start is not None:
+        q = q.where(F.col("snapshot_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        q = q.where(F.col("snapshot_date") <= F.lit(end).cast("date"))
     wh.report("quarantine", quarantined_rows(q))
     kept = kept_daily_rows(q, n)
     return wh.load(kept, mode="replace", variants="first")
