@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m quotestar plans.raw_zone.daily_top_n /data/landing /data/out/daily_top_n
-    python -m quotestar plans.loads.history_backfill /data/landing /data/out/backfill
+    python -m quotestar plans.loads.history_backfill /data/landing /data/out/backfill --master local[8]
+    spark-submit --py-files quotestar.zip quotestar/__main__.py plans.raw_zone.daily_top_n /data/landing /data/out/top
 
 The job is named by its module path under ``quotestar`` and function name; it
 is called with the session and the input folder.
