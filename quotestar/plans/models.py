@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ def return_profiles(daily: DataFrame, min_returns: int = 10) -> DataFrame:
 
 def asset_return_clusters(spark: SparkSession, folder: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster coins by mean return, volatility, worst day and size (k-means on
-    standardised features)."""
+    standardised features), with the clustering's silhouette score."""
     # Iterative training reads the features many times: keep them in memory.
     prof = return_profiles(_daily(spark, folder)).cache()
     feats = ["mean_return", "volatility", "worst_return", "log_cap"]
@@ -50,9 +50,14 @@ def asset_return_clusters(spark: SparkSession, folder: str, k: int = 4, seed: in
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster")])
     model = pipe.fit(prof)
-    return model.transform(prof).select(
+    assigned = model.transform(prof)
+    # Silhouette of the clustering (1 best, 0 overlapping), the same on every row.
+    score = None
+    if assigned.select("cluster").distinct().count() > 1:
+        score = ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(assigned)
+    return assigned.select(
         "coin_id", F.col("cluster").cast("int"), "returns", "mean_return", "volatility",
-        "worst_return", "log_cap")
+        "worst_return", "log_cap", F.lit(score).cast("double").alias("silhouette"))
 
 
 def direction_features(daily: DataFrame) -> DataFrame:
@@ -104,16 +109,38 @@ def next_day_direction_model(spark: SparkSession, folder: str, train_share: floa
     return spark.createDataFrame(rows, schema)
 
 
+def _trend_forecast(hist: DataFrame, as_of, lookback: int, horizon: int) -> DataFrame:
+    """Per coin: log-linear trend over the ``lookback`` days up to ``as_of``,
+    extrapolated ``horizon`` days ahead."""
+    window = hist.where((F.col("snapshot_date") <= F.lit(as_of)) &
+                        (F.col("snapshot_date") > F.date_sub(F.lit(as_of), lookback)))
+    t = F.datediff("snapshot_date", F.lit(as_of)).cast("double")
+    y = F.log("market_cap_usd")
+    fit = window.groupBy("coin_id").agg(
+        F.regr_slope(y, t).alias("slope"), F.regr_intercept(y, t).alias("icpt"),
+        F.count(F.lit(1)).alias("days_used"),
+        F.max(F.struct("snapshot_date", "market_cap_usd"))["market_cap_usd"].alias("last_market_cap"))
+    slope = F.coalesce("slope", F.lit(0.0))
+    icpt = F.coalesce("icpt", F.log("last_market_cap"))
+    return fit.select("coin_id", "last_market_cap", F.exp(icpt + slope * horizon).alias("forecast"),
+                      (F.exp(slope) - 1).alias("daily_growth"), F.col("days_used").cast("long"))
+
+
 def cap_forecast_7d(spark: SparkSession, folder: str, n: int = 10, lookback: int = 30,
                     horizon: int = 7) -> DataFrame:
     """Forecast each current top-``n`` coin's market cap ``horizon`` days after
     the last snapshot date, from a log-linear trend over the last ``lookback``
-    days of its history (raw zone, plus the existing fact for older days)."""
+    days of its history (raw zone, plus the existing fact for older days).
+
+    ``backtest_error`` scores the method on held-out data: the same forecast
+    made ``horizon`` days before the last date, as a relative error against
+    the coin's market cap on the last date (null without both).
+    """
     daily = _daily(spark, folder).where(F.col("market_cap_usd") > 0).select(
         "coin_id", "snapshot_date", "market_cap_usd", "market_cap_rank")
     last_day = daily.agg(F.max("snapshot_date").alias("d")).first()["d"]
     schema = ("coin_id string, last_date date, forecast_date date, last_market_cap double, "
-              "forecast_market_cap double, daily_growth double, days_used bigint")
+              "forecast_market_cap double, daily_growth double, days_used bigint, backtest_error double")
     if last_day is None:
         return spark.createDataFrame([], schema)
     w = Window.partitionBy("snapshot_date").orderBy(F.col("market_cap_usd").desc(), "coin_id")
@@ -125,18 +152,15 @@ def cap_forecast_7d(spark: SparkSession, folder: str, n: int = 10, lookback: int
     hist = (daily.select("coin_id", "snapshot_date", "market_cap_usd")
             .unionByName(older.join(daily.select("coin_id", "snapshot_date"),
                                     ["coin_id", "snapshot_date"], "left_anti"))
-            .join(F.broadcast(top), "coin_id")
-            .where(F.col("snapshot_date") > F.date_sub(F.lit(last_day), lookback)))
-    t = F.datediff("snapshot_date", F.lit(last_day)).cast("double")
-    y = F.log("market_cap_usd")
-    fit = hist.groupBy("coin_id").agg(
-        F.regr_slope(y, t).alias("slope"), F.regr_intercept(y, t).alias("icpt"),
-        F.count(F.lit(1)).alias("days_used"),
-        F.max(F.struct("snapshot_date", "market_cap_usd"))["market_cap_usd"].alias("last_market_cap"))
-    slope = F.coalesce("slope", F.lit(0.0))
-    icpt = F.coalesce("icpt", F.log("last_market_cap"))
-    return fit.select(
+            .join(F.broadcast(top), "coin_id"))
+    now = _trend_forecast(hist, last_day, lookback, horizon)
+    past = _trend_forecast(hist, F.date_sub(F.lit(last_day), horizon), lookback, horizon).select(
+        "coin_id", F.col("forecast").alias("_past"))
+    actual = hist.where(F.col("snapshot_date") == F.lit(last_day)).select(
+        "coin_id", F.col("market_cap_usd").alias("_actual"))
+    out = now.join(past, "coin_id", "left").join(actual, "coin_id", "left")
+    return out.select(
         "coin_id", F.lit(last_day).cast("date").alias("last_date"),
         F.date_add(F.lit(last_day), horizon).alias("forecast_date"), "last_market_cap",
-        F.exp(icpt + slope * horizon).alias("forecast_market_cap"),
-        (F.exp(slope) - 1).alias("daily_growth"), F.col("days_used").cast("long"))
+        F.col("forecast").alias("forecast_market_cap"), "daily_growth", "days_used",
+        (F.abs(F.col("_past") - F.col("_actual")) / F.col("_actual")).alias("backtest_error"))

@@ -162,9 +162,13 @@ def test_clusters_cover_profiled_coins(spark, sf001):
     out = models.asset_return_clusters(spark, sf001)
     assert out.count() == out.select("coin_id").distinct().count() > 0
     assert out.where(F.col("cluster").isNull()).count() == 0
+    sil = {r.silhouette for r in out.collect()}
+    assert len(sil) == 1 and (None in sil or -1.0 <= sil.pop() <= 1.0)
 
 
 def test_forecast_one_row_per_top_coin(spark, sf001):
     out = models.cap_forecast_7d(spark, sf001).collect()
     assert 0 < len(out) <= 10
     assert all(r.forecast_market_cap > 0 and r.forecast_date > r.last_date for r in out)
+    scored = [r.backtest_error for r in out if r.backtest_error is not None]
+    assert scored and all(e >= 0 for e in scored)
