@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotestar.functions.selection import arg_max
+from quotestar.functions.selection import arg_max, current_rows
+from quotestar.session import fresh_dir, freeze
 from quotestar.sources import csvfiles
-from quotestar.sources.tables import snapshot_files
+from quotestar.sources.tables import quotes, snapshot_files
+from quotestar.warehouse import Warehouse
 
 
 def validated_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,9 +59,6 @@ def raw_files_stage_load(spark: SparkSession, folder: str) -> DataFrame:
     without a coin_id are appended too. A copy with a wrong header or an
     unparsable value appends nothing and is listed by ``rejected_files``.
     """
-    from quotestar.session import fresh_dir, freeze
-    from quotestar.warehouse import Warehouse
-
     v = freeze(validated_files(spark, folder))
     ok = v.where(F.col("problem").isNull() | (F.col("problem") == "coin_id"))
     rows = freeze(csvfiles.typed_rows(ok, ("file_id",)))
@@ -77,10 +76,6 @@ def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the current raw zone as one headed CSV per snapshot date and read it back."""
-    from quotestar.functions.selection import current_rows
-    from quotestar.session import fresh_dir
-    from quotestar.sources.tables import quotes
-
     root = fresh_dir(spark, "csv-export")
     csvfiles.write_snapshot_csv(current_rows(quotes(spark, folder)), root)
     return csvfiles.read_snapshot_csv(spark, root)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotestar.functions.selection import arg_max
+from quotestar.plans.loads import kept_daily_rows
 from quotestar.schemas import STAGE_COLUMNS
 from quotestar.session import fresh_dir
 from quotestar.sources import csvfiles
-from quotestar.sources.tables import ASSET_DIM, DATE_DIM, SNAPSHOT_FILES, read_table
+from quotestar.sources.tables import ASSET_DIM, DATE_DIM, SNAPSHOT_FILES, quotes, read_table
 from quotestar.streaming.common import replace_partitions, run_to_end, stream_table, touched, write_batch
 from quotestar.warehouse import Warehouse
 
@@ -77,8 +79,6 @@ def incremental_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_zone_stream(spark: SparkSession, raw_root: str) -> DataFrame:
     """Stream the raw zone's CSV files (``dt=<date>`` folders) as they land."""
-    from pyspark.sql import types as T
-
     schema = T.StructType(csvfiles.STAGE_SCHEMA.fields + [T.StructField("dt", T.DateType())])
     options = {k: v for k, v in csvfiles.CSV_READ_OPTIONS.items() if k != "mode"}
     # A replaced file for a date may vanish before a replayed batch reads it.
@@ -108,9 +108,6 @@ def raw_zone_stream_load(spark: SparkSession, folder: str, n: int = 10) -> DataF
     """Land the daily top-10 snapshots of the current raw zone as CSV, then load
     the landed files into a warehouse with the raw-zone stream; returns the
     fact rows loaded."""
-    from quotestar.plans.loads import kept_daily_rows
-    from quotestar.sources.tables import quotes
-
     root = fresh_dir(spark, "raw-stream")
     wh = Warehouse(spark, f"{root}/warehouse")
     wh.seed(assets=read_table(spark, folder, ASSET_DIM), dates=read_table(spark, folder, DATE_DIM))
