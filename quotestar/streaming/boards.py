@@ -9,7 +9,8 @@ from quotestar.functions.selection import current_rows, daily_rows
 from quotestar.operators.topn import top_n_by_market_cap
 from quotestar.session import fresh_dir
 from quotestar.sources.tables import MARKET_QUOTES
-from quotestar.streaming.common import replace_partitions, run_to_end, stream_table, touched, write_batch
+from quotestar.streaming.common import (read_sink, replace_partitions, run_to_end, stream_table, touched,
+                                        write_batch)
 
 BOARD_COLUMNS = ["snapshot_date", "position", "coin_id", "market_cap_usd", "price_usd", "market_cap_rank"]
 
@@ -24,16 +25,27 @@ def board_rows(arrived: DataFrame, n: int = 10) -> DataFrame:
 def start_board(stream: DataFrame, root: str, n: int = 10):
     """Store arrived rows by snapshot date and batch; after every batch rebuild the
     boards of the dates it touched from all rows arrived for those dates. A
-    late or back-dated file therefore updates its own date's board."""
+    late or back-dated file therefore updates its own date's board.
+
+    A small index of (source_file, snapshot_date) pairs, one row per pair,
+    adds the dates that earlier copies of the batch's files held, so a
+    revised copy that drops a date still refreshes that date's board.
+    """
     spark = stream.sparkSession
-    arrived, board = f"{root}/arrived", f"{root}/board"
+    arrived, board, index = f"{root}/arrived", f"{root}/board", f"{root}/file_dates"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, arrived, batch_id, ("snapshot_date",))
-        days = touched(batch, "snapshot_date")
+        pairs = batch.select("source_file", "snapshot_date").distinct()
+        days = set(touched(batch, "snapshot_date"))
+        earlier = read_sink(spark, index, "source_file string, snapshot_date date, batch_id long")
+        earlier = earlier.where(F.col("batch_id") < batch_id).join(
+            pairs.select("source_file").distinct(), "source_file", "left_semi")
+        days |= set(touched(earlier, "snapshot_date"))
+        write_batch(pairs, index, batch_id)
         if not days:
             return
-        rows = spark.read.parquet(arrived).where(F.col("snapshot_date").isin(days)).drop("batch_id")
+        rows = spark.read.parquet(arrived).where(F.col("snapshot_date").isin(sorted(days))).drop("batch_id")
         replace_partitions(board_rows(rows, n), board, "snapshot_date")
 
     return run_to_end(stream, handle, f"{root}/checkpoint")

@@ -192,3 +192,34 @@ def test_raw_zone_stream_equals_batch_load_and_resumes(spark, tmp_path):
     assert rows(wh.facts()) == rows(one.facts())
     assert rows(wh.assets()) == rows(one.assets())
     assert rows(wh.read("stage")) == rows(one.read("stage"))
+
+
+def test_board_refreshes_a_date_dropped_by_a_revised_copy(spark, tmp_path):
+    # Made-up landings: a file first lists a coin on two dates; its revised copy
+    # keeps only the second date, so the first date's board must lose the coin.
+    land = tmp_path / "land"
+    land.mkdir()
+    schema = pa.schema([("source_file", pa.string()), ("line_no", pa.int32()), ("coin_id", pa.string()),
+                        ("symbol", pa.string()), ("name", pa.string()), ("price_usd", pa.float64()),
+                        ("price_change_percentage_24h", pa.float64()), ("market_cap_usd", pa.float64()),
+                        ("volume_24h_usd", pa.float64()), ("market_cap_rank", pa.int64()),
+                        ("snapshot_date", pa.date32()), ("landed_at", pa.timestamp("us", tz="UTC"))])
+    d1, d2 = dt.date(2024, 1, 5), dt.date(2024, 1, 6)
+    t1 = dt.datetime(2024, 1, 6, 1, tzinfo=dt.timezone.utc)
+    t2 = dt.datetime(2024, 1, 7, 1, tzinfo=dt.timezone.utc)
+
+    def rows_of(items):
+        cols = list(zip(*items))
+        return pa.table([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema)
+
+    first = rows_of([("raw/f.csv", 1, "a", "a", "A", 1.0, None, 10.0, None, 1, d1, t1),
+                     ("raw/f.csv", 2, "a", "a", "A", 1.0, None, 10.0, None, 1, d2, t1),
+                     ("raw/g.csv", 1, "b", "b", "B", 1.0, None, 5.0, None, 2, d1, t1)])
+    revised = rows_of([("raw/f.csv", 1, "a", "a", "A", 1.1, None, 11.0, None, 1, d2, t2)])
+    pq.write_table(first, str(land / "market_quotes_a.parquet"))
+    root = str(tmp_path / "board")
+    boards.start_board(stream_table(spark, str(land), "market_quotes"), root)
+    pq.write_table(revised, str(land / "market_quotes_b.parquet"))
+    boards.start_board(stream_table(spark, str(land), "market_quotes"), root)
+    got = {(r.snapshot_date, r.position): r.coin_id for r in spark.read.parquet(f"{root}/board").collect()}
+    assert got == {(d1, 1): "b", (d2, 1): "a"}
