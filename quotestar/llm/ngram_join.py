@@ -19,7 +19,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,75 +29,92 @@ from quotestar.llm.storage import stored
 # Shingles a task handles at a time, of all documents that reach its fragment.
 FRAGMENT_SHINGLES = 1_000_000
 # Fragments in which the overlap of a pair is counted.
-OVERLAP_FRAGMENTS = 8
+OVERLAP_FRAGMENTS = 4
 # At most so many frequent shingles are put last in the order. That changes the
 # number of candidates only, never the result.
 FREQUENT = 131_072
+OFTEN = 16
 # Slots that thin out a table before it is joined; they bound what is broadcast.
 SLOTS = 1 << 20
 
 
-def document_sets(docs: DataFrame, width: int = 5) -> DataFrame:
-    """Shingle set of each row: ``row`` (unique), ``doc_id``, ``n``, two marks of the set and ``grams``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            sets = list(shingle_sets(batch.column(1).to_pylist(), width))
-            marks = [(int(s.sum().astype(np.int64)), int(mix(s).sum().astype(np.int64))) if len(s) else (0, 0)
-                     for s in sets]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(range(row, row + len(sets)), pa.int64()), batch.column(0),
-                pa.array([len(s) for s in sets], pa.int64()), pa.array([m[0] for m in marks], pa.int64()),
-                pa.array([m[1] for m in marks], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
-            ], ["row", "doc_id", "n", "m1", "m2", "grams"])
-            row += len(sets)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "row long, doc_id long, n long, m1 long, m2 long, grams binary")
-
-
-def frequent_shingles(sets: DataFrame) -> np.ndarray:
-    """Shingles that many distinct documents share, at most ``FREQUENT``."""
-    def count(found: list[np.ndarray]) -> pa.RecordBatch:
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``key``, a hash that stands for the text, with ``doc_id`` and ``text``."""
+    text = F.coalesce("text", F.lit(""))
+    return docs.select(F.xxhash64(text).alias("key"), F.col("doc_id").cast("long"), text.alias("text"))
+
+
+def _marks(grams: np.ndarray) -> tuple[int, int, int]:
+    """Size and two hashes of a set."""
+    return len(grams), int(grams.sum(dtype=np.uint64).astype(np.int64)), int(
+        mix(grams).sum(dtype=np.uint64).astype(np.int64))
+
+
+def survey(docs: DataFrame, width: int = 5) -> DataFrame:
+    """One row per document and one per shingle seen in several documents of a task.
+
+    A document has ``key``, ``doc_id``, the size ``n`` of its set and two marks
+    of it; a shingle has ``gram`` and ``times``, counted over distinct sets.
+    """
+    names = ["key", "doc_id", "n", "m1", "m2", "gram", "times"]
+
+    def shingle_rows(found: list[np.ndarray]) -> pa.RecordBatch:
         grams, counts = np.unique(np.concatenate(found), return_counts=True)
         often = counts > 2
-        return pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(counts[often])],
-                                          ["gram", "n"])
+        none = pa.nulls(int(often.sum()), pa.int64())
+        return pa.RecordBatch.from_arrays([none] * 5 + [pa.array(grams[often].view(np.int64)), pa.array(counts[often])],
+                                          names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = {}, 0
         for batch in batches:
-            for mark, grams in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if mark not in found:
-                    found[mark] = np.frombuffer(grams.as_py(), np.uint64)
-                    size += len(found[mark])
-                if size > 4 * FRAGMENT_SHINGLES:
-                    yield count(list(found.values()))
+            marks = []
+            for grams in shingle_sets(batch.column(2).to_pylist(), width):
+                marks.append(_marks(grams))
+                if marks[-1] not in found:
+                    found[marks[-1]] = grams
+                    size += len(grams)
+                if size > 2 * FRAGMENT_SHINGLES:
+                    yield shingle_rows(list(found.values()))
                     found, size = {}, 0
+            none = pa.nulls(len(marks), pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *[pa.array(c, pa.int64()) for c in zip(*marks)],
+                                              none, none], names)
         if found:
-            yield count(list(found.values()))
-    top = (sets.select("m1", "grams").mapInArrow(run, "gram long, n long").groupBy("gram")
-           .agg(F.sum("n").alias("n")).where("n >= 16").orderBy(F.desc("n"), "gram").limit(FREQUENT))
+            yield shingle_rows(list(found.values()))
+    return _keyed(docs).mapInArrow(run, ", ".join(f"{name} long" for name in names))
+
+
+def frequent_shingles(counts: DataFrame) -> np.ndarray:
+    """The shingles of ``counts`` (gram, times) that many documents share, at most ``FREQUENT``, in order."""
+    top = (counts.groupBy("gram").agg(F.sum("times").alias("times")).where(F.col("times") >= OFTEN)
+           .orderBy(F.desc("times"), "gram").limit(FREQUENT))
     return np.sort(np.array([r["gram"] for r in top.collect()], np.int64).view(np.uint64))
 
 
-def _postings(sets: DataFrame, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Front shingles that several nodes share: ``gram``, ``node``, its ``n`` and the shingle's ``place`` in it."""
-    total = sets.agg(F.sum("n")).first()[0] or 0
+def _postings(docs: DataFrame, width: int, percent: int, total: int, frequent: np.ndarray) -> DataFrame:
+    """Front shingles that several nodes share: ``gram``, ``node``, its ``n`` and the shingle's ``place`` in it.
+
+    ``total`` is the size of all sets together.
+    """
     bits = max(6, math.ceil(math.log2(max(1, total / FRAGMENT_SHINGLES))))
+    ends = np.append(frequent, np.uint64(0))
 
     def fronts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for row, n, m1, m2, grams in zip(*(c.to_pylist() for c in batch.columns)):
-                grams = np.frombuffer(grams, np.uint64)
-                last = np.isin(grams, frequent, assume_unique=True)
+            for key, grams in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1).to_pylist(), width)):
+                n, m1, m2 = _marks(grams)
+                if n == 0:
+                    continue
+                last = ends[np.searchsorted(frequent, grams)] == grams
                 front = np.concatenate([grams[~last], grams[last]])[:n + (-n * percent // 100) + 1]
                 places = np.arange(len(front), dtype=np.uint32)
                 order = np.argsort(front)
                 front, places = front[order], places[order]
                 fragments = (front >> np.uint64(64 - bits)).astype(np.int64)
                 edges = np.flatnonzero(np.diff(fragments, prepend=-1, append=-1)).tolist()
-                out += [(int(fragments[i]), row, n, m1, m2, front[i:j].tobytes(), places[i:j].tobytes())
+                out += [(int(fragments[i]), key, n, m1, m2, front[i:j].tobytes(), places[i:j].tobytes())
                         for i, j in zip(edges[:-1], edges[1:])]
             if out:
                 yield pa.RecordBatch.from_arrays(
@@ -118,7 +134,7 @@ def _postings(sets: DataFrame, percent: int, frequent: np.ndarray) -> DataFrame:
             "n": np.repeat(rows["n"].to_numpy(), sizes)[keep],
             "place": np.frombuffer(b"".join(rows["places"]), np.uint32)[keep].astype(np.int64)})
 
-    index = sets.where("n > 0").select("row", "n", "m1", "m2", "grams").mapInArrow(
+    index = _keyed(docs).select("key", "text").mapInArrow(
         fronts, "fragment long, node long, n long, m1 long, m2 long, grams binary, places binary")
     return index.groupBy("fragment").applyInPandas(shared, "gram long, node long, n long, place long")
 
@@ -138,14 +154,15 @@ def _pairs(rows: DataFrame, percent: int) -> DataFrame:
     return rows.where(_may_link(percent)).select("a", "b", "na", "nb").distinct()
 
 
-def verified_links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose similarity reaches ``percent``, by overlaps summed over fragments."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         limits = np.array([(i << 64) // OVERLAP_FRAGMENTS for i in range(1, OVERLAP_FRAGMENTS)], np.uint64)
         for batch in batches:
-            out = [(node, f, part.tobytes()) for node, grams in zip(*(c.to_pylist() for c in batch.columns))
-                   for own in [np.frombuffer(grams, np.uint64)]
-                   for f, part in enumerate(np.split(own, np.searchsorted(own, limits))) if len(part)]
+            texts = dict(zip(batch.column(0).to_pylist(), batch.column(1)))
+            out = [(key, f, part.tobytes())
+                   for key, grams in zip(texts, shingle_sets([t.as_py() for t in texts.values()], width))
+                   for f, part in enumerate(np.split(grams, np.searchsorted(grams, limits))) if len(part)]
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.binary()))],
@@ -156,14 +173,17 @@ def verified_links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame
         return pd.Series([len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64),
                                              assume_unique=True)) for x, y in zip(left, right)], dtype="int64")
 
-    slot = F.pmod(F.xxhash64("node"), F.lit(SLOTS))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(slot.alias("slot")).distinct()
-    parts = (sets.select(F.col("row").alias("node"), "grams").withColumn("slot", slot)
-             .join(F.broadcast(wanted), "slot", "left_semi").select("node", "grams")
-             .mapInArrow(cut, "node long, fragment int, part binary"))
+    def slot(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(SLOTS)).alias("slot")
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(slot("node")).distinct()
+    parts = (_keyed(docs).select("key", "text", slot("key")).join(F.broadcast(wanted), "slot", "left_semi")
+             .select("key", "text").mapInArrow(cut, "node long, fragment int, part binary")
+             .groupBy("node", "fragment").agg(F.first("part").alias("part")))
     left = parts.select(F.col("node").alias("a"), "fragment", F.col("part").alias("left"))
     right = parts.select(F.col("node").alias("b"), "fragment", F.col("part").alias("right"))
-    return (pairs.join(left, "a").join(right, ["b", "fragment"])
+    fragments = F.explode(F.sequence(F.lit(0), F.lit(OVERLAP_FRAGMENTS - 1)))
+    return (pairs.withColumn("fragment", fragments).join(left, ["a", "fragment"]).join(right, ["b", "fragment"])
             .select("a", "b", "na", "nb", overlap("left", "right").alias("common"))
             .groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
             .where(F.col("common") * 100 >= (F.col("na") + F.col("nb") - F.col("common")) * percent)
@@ -184,14 +204,20 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     Rows without doc_id take part and never name a component. Rows repeated
     whole have equal sets and so one component.
     """
-    sets = stored(document_sets(docs, width), "shingle-sets")
-    postings = stored(_postings(sets, percent, frequent_shingles(sets)), "postings")
+    surveyed = stored(survey(docs, width), "survey")
+    sets = surveyed.where("gram is null")
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    frequent = frequent_shingles(surveyed.where("gram is not null"))
+    # The first index has exact counts, which show what the survey of single tasks overlooked.
+    first = _postings(docs, width, percent, total, frequent).select("gram", F.lit(1).alias("times"))
+    frequent = np.union1d(frequent, frequent_shingles(first))
+    postings = stored(_postings(docs, width, percent, total, frequent), "postings")
 
     # Every node with the one in which the shared shingle comes first.
     centres = postings.groupBy("gram").agg(F.min(F.struct("place", "node", "n")).alias("c")).select(
         "gram", F.col("c.node").alias("b"), F.col("c.n").alias("nb"), F.col("c.place").alias("ib"))
     starred = stored(_pairs(_side(postings, "a").join(centres, "gram").where("a <> b"), percent), "star-pairs")
-    links = stored(verified_links(sets, starred, percent), "star-links")
+    links = stored(verified_links(docs, starred, width, percent), "star-links")
     labels = component_labels(links)
 
     # Pairs of different components. At least one side lies outside the component most common for the shingle.
@@ -202,12 +228,12 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     apart = (_side(rows.where("label <> most"), "a", "label").join(_side(rows, "b", "label", "most"), "gram")
              .where("labela <> labelb and (labelb = mostb or a < b)"))
     apart = stored(_pairs(apart, percent).join(starred.select("a", "b"), ["a", "b"], "left_anti"), "other-pairs")
-    more = stored(verified_links(sets, apart, percent), "other-links")
+    more = stored(verified_links(docs, apart, width, percent), "other-links")
     if not more.isEmpty():
         labels = component_labels(links.unionByName(more))
 
     kinds = ["n", "m1", "m2"]
-    nodes = sets.where("n > 0").groupBy(*kinds).agg(F.min("row").alias("node"), F.min("doc_id").alias("doc_id"))
+    nodes = sets.where("n > 0").groupBy(*kinds).agg(F.min("key").alias("node"), F.min("doc_id").alias("doc_id"))
     nodes = _labelled(nodes, labels)
     names = nodes.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     named = nodes.join(names, "label").select(*kinds, "component_id")
