@@ -10,7 +10,9 @@ inference and typing are Spark expressions over the resulting arrays.
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,9 +25,9 @@ RECORDS_TYPE = T.ArrayType(T.ArrayType(T.StringType()))
 
 # Text forms the loader accepts: optionally signed integer; decimal with optional
 # fraction and exponent; ISO calendar date.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 NUMBER_FIELDS = [3, 4, 5, 6]   # 0-based positions of the double columns
 RANK_FIELD = 7
@@ -41,10 +43,13 @@ def _make_csv_records():
             return None
         if text.startswith("\ufeff"):
             text = text[1:]
+        csv.field_size_limit(2**31 - 1)
+        rows = []
         try:
-            rows = list(csv.reader(io.StringIO(text, newline=""), strict=True))
+            for row in csv.reader(io.StringIO(text, newline=""), strict=True):
+                rows.append(row)
         except csv.Error:
-            return None
+            rows.append([""])
         return [[f if f != "" else None for f in r] for r in rows if r]
 
     def tokenise(content: pd.Series) -> pd.Series:
@@ -59,8 +64,8 @@ _CSV_RECORDS = _make_csv_records()
 def csv_records(content: Column) -> Column:
     """Split CSV text into records of fields; an empty field becomes null.
 
-    A leading byte-order mark is dropped and blank lines are skipped; text that
-    is not valid CSV (an unclosed quote) gives null.
+    A leading byte-order mark is dropped and blank lines are skipped. Where text
+    stops being valid CSV (an unclosed quote), one record of a single null ends it.
     """
     return _CSV_RECORDS(content)
 
@@ -169,7 +174,7 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8", "dateFormat": "yyyy-MM-dd", "mode": "FAILFAST",
+    "encoding": "UTF-8", "dateFormat": "yyyy-MM-dd", "mode": "FAILFAST", "enforceSchema": "false",
 }
 
 
@@ -185,8 +190,15 @@ def write_snapshot_csv(rows: DataFrame, root: str, partition: str = "dt") -> Non
      .partitionBy(partition).csv(root))
 
 
-def read_snapshot_csv(spark: SparkSession, root: str, partition: str = "dt") -> DataFrame:
-    """Read landed snapshot CSV strictly with the stage schema (raw zone in place)."""
+def read_snapshot_csv(spark: SparkSession, root: str, partition: str = "dt",
+                      dates: Sequence[dt.date] | None = None) -> DataFrame:
+    """Read landed snapshot CSV strictly with the stage schema (raw zone in place).
+
+    A file whose header names other columns or another order is an error. With
+    ``dates``, only those dates' folders are read.
+    """
     schema = T.StructType(STAGE_SCHEMA.fields + [T.StructField(partition, T.DateType())])
-    return (spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(root)
-            .select(*STAGE_COLUMNS))
+    rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(root)
+    if dates is not None:
+        rows = rows.where(F.col(partition).isin(list(dates)))
+    return rows.select(*STAGE_COLUMNS)

@@ -163,3 +163,27 @@ def test_stage_csv_export_round_trip(spark, odd):
                  key=str)
     got = sorted((tuple(r) for r in file_jobs.stage_csv_export(spark, odd).collect()), key=str)
     assert got == exp
+
+
+@pytest.mark.parametrize("record, problem", [
+    ('a,s,"' + "n" * 200_000 + '",1,1,1,1,1,2024-01-01', None),
+    ('a,s,"open,1,1,1,1,1,2024-01-01', "value"),
+    ('a,s,n,"1\n",1,1,1,1,2024-01-01', "value"),
+])
+def test_long_fields_load_and_broken_values_are_told(spark, record, problem):
+    """The records are made up."""
+    from quotestar.schemas import STAGE_COLUMNS
+    from quotestar.sources.csvfiles import with_validation
+    files = spark.createDataFrame([(1, ",".join(STAGE_COLUMNS) + "\n" + record)], "file_id long, content string")
+    row = with_validation(files).first()
+    assert (row["problem"], row["data_rows"]) == (problem, 1)
+
+
+def test_swapped_header_is_refused(spark, tmp_path):
+    from quotestar.schemas import STAGE_COLUMNS
+    from quotestar.sources.csvfiles import read_snapshot_csv
+    names = [STAGE_COLUMNS[0], STAGE_COLUMNS[2], STAGE_COLUMNS[1], *STAGE_COLUMNS[3:]]
+    (tmp_path / "dt=2024-01-01").mkdir()
+    (tmp_path / "dt=2024-01-01" / "part.csv").write_text(",".join(names) + "\na,n,s,1,1,1,1,1,2024-01-01\n")
+    with pytest.raises(Exception, match="header"):
+        read_snapshot_csv(spark, str(tmp_path)).collect()
