@@ -13,7 +13,7 @@ from functools import cache
 import numpy as np
 
 # Characters hashed at a time, which bounds the scratch arrays; a longer text is one slice.
-SLICE_CHARACTERS = 1_000_000
+SLICE_CHARACTERS = 500_000
 
 
 @cache

@@ -100,9 +100,14 @@ def _postings(docs: DataFrame, width: int, percent: int, total: int, frequent: n
     bits = max(6, math.ceil(math.log2(max(1, total / FRAGMENT_SHINGLES))))
     ends = np.append(frequent, np.uint64(0))
 
+    def batch_of(out: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, pa.int64() if i < 5 else pa.binary()) for i, c in enumerate(zip(*out))],
+            ["fragment", "node", "n", "m1", "m2", "grams", "places"])
+
     def fronts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = []
         for batch in batches:
-            out = []
             for key, grams in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1).to_pylist(), width)):
                 n, m1, m2 = _marks(grams)
                 if n == 0:
@@ -116,10 +121,11 @@ def _postings(docs: DataFrame, width: int, percent: int, total: int, frequent: n
                 edges = np.flatnonzero(np.diff(fragments, prepend=-1, append=-1)).tolist()
                 out += [(int(fragments[i]), key, n, m1, m2, front[i:j].tobytes(), places[i:j].tobytes())
                         for i, j in zip(edges[:-1], edges[1:])]
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64() if i < 5 else pa.binary()) for i, c in enumerate(zip(*out))],
-                    ["fragment", "node", "n", "m1", "m2", "grams", "places"])
+                if len(out) > 20_000:
+                    yield batch_of(out)
+                    out = []
+        if out:
+            yield batch_of(out)
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node").drop_duplicates(["n", "m1", "m2"])

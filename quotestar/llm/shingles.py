@@ -18,7 +18,7 @@ _FOLD = bytes(0x20 if b in SPACES else b + 32 if 65 <= b <= 90 else b for b in r
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 # Texts are hashed in slices of about this many bytes, which bounds the scratch arrays.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
