@@ -84,6 +84,8 @@ def history_backfill(spark: SparkSession, folder: str, n: int = 10, start: str |
     """
     wh = existing_warehouse(spark, folder, "backfill")
     q = tables.quotes(spark, folder)
+    if start is not None or end is not None:
+        q = latest_copies(q)  # before any date goes: a revised copy may hold other dates
     if start is not None:
         q = q.where(F.col("snapshot_date") >= F.lit(start).cast("date"))
     if end is not None:
@@ -238,9 +240,10 @@ def daily_load(wh: Warehouse, snapshot: DataFrame, mode: str = "replace") -> Dat
     """Land, stage and load one day's snapshot; return that day's fact rows.
 
     Coins new to the asset dimension are keyed in coin_id order (all share the
-    day as first-seen date), the day itself gets the next date key.
+    day as first-seen date), the day itself gets the next date key. Rows with an
+    empty coin_id name no coin and are left out.
     """
-    rows = freeze(snapshot)
+    rows = freeze(snapshot.where("coin_id <> ''"))
     wh.land(rows)
-    landed = wh.read_raw().join(rows.select("snapshot_date").distinct(), "snapshot_date", "left_semi")
-    return wh.load(landed, mode=mode, variants="first")
+    days = [r["snapshot_date"] for r in rows.select("snapshot_date").distinct().collect()]
+    return wh.load(wh.read_raw(days), mode=mode, variants="first")

@@ -26,25 +26,37 @@ def _daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def return_profiles(daily: DataFrame, min_returns: int = 10) -> DataFrame:
     """Per coin: mean and standard deviation of daily log returns, worst day,
-    mean log market cap and number of returns."""
+    mean log market cap and number of returns. ``enough`` tells whether there
+    are at least ``min_returns``, as clustering needs."""
     rets = series.log_returns(daily)
     caps = daily.where(F.col("market_cap_usd") > 0).groupBy("coin_id").agg(
         F.avg(F.log10("market_cap_usd")).alias("log_cap"))
     prof = rets.groupBy("coin_id").agg(
         F.count(F.lit(1)).alias("returns"), F.avg("ret").alias("mean_return"),
         F.stddev_samp("ret").alias("volatility"), F.min("ret").alias("worst_return"))
-    return prof.where(F.col("returns") >= min_returns).join(caps, "coin_id", "left").fillna(0.0, ["log_cap"])
+    return (daily.select("coin_id").distinct().join(prof, "coin_id", "left").join(caps, "coin_id", "left")
+            .fillna(0, ["returns"]).fillna(0.0, ["log_cap"]).withColumn("enough", F.col("returns") >= min_returns))
+
+
+def _without_cluster(prof: DataFrame) -> DataFrame:
+    return prof.select("coin_id", F.lit(None).cast("int").alias("cluster"), "returns", "mean_return", "volatility",
+                       "worst_return", "log_cap", F.lit(None).cast("double").alias("silhouette"))
 
 
 def asset_return_clusters(spark: SparkSession, folder: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster coins by mean return, volatility, worst day and size (k-means on
-    standardised features), with the clustering's silhouette score."""
+    standardised features), with the clustering's silhouette score.
+
+    Coins with too few returns to compare are listed without a cluster.
+    """
     # Iterative training reads the features many times: keep them in memory.
-    prof = return_profiles(_daily(spark, folder)).cache()
+    everyone = return_profiles(_daily(spark, folder)).cache()
+    prof = everyone.where("enough").drop("enough")
+    rest = everyone.where("not enough")
     feats = ["mean_return", "volatility", "worst_return", "log_cap"]
     n = prof.count()
     if n == 0:
-        return prof.withColumn("cluster", F.lit(None).cast("int"))
+        return _without_cluster(rest)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=feats, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -57,7 +69,7 @@ def asset_return_clusters(spark: SparkSession, folder: str, k: int = 4, seed: in
         score = ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(assigned)
     return assigned.select(
         "coin_id", F.col("cluster").cast("int"), "returns", "mean_return", "volatility",
-        "worst_return", "log_cap", F.lit(score).cast("double").alias("silhouette"))
+        "worst_return", "log_cap", F.lit(score).cast("double").alias("silhouette")).unionByName(_without_cluster(rest))
 
 
 def direction_features(daily: DataFrame) -> DataFrame:
@@ -109,28 +121,30 @@ def next_day_direction_model(spark: SparkSession, folder: str, train_share: floa
     return spark.createDataFrame(rows, schema)
 
 
-def _trend_forecast(hist: DataFrame, as_of, lookback: int, horizon: int) -> DataFrame:
-    """Per coin: log-linear trend over the ``lookback`` days up to ``as_of``,
-    extrapolated ``horizon`` days ahead."""
-    window = hist.where((F.col("snapshot_date") <= F.lit(as_of)) &
-                        (F.col("snapshot_date") > F.date_sub(F.lit(as_of), lookback)))
+def trend_forecast(hist: DataFrame, as_of, half_life: int, horizon: int) -> DataFrame:
+    """Per coin: log-linear trend of all days up to ``as_of``, extrapolated
+    ``horizon`` days ahead. A day's weight halves every ``half_life`` days back."""
     t = F.datediff("snapshot_date", F.lit(as_of)).cast("double")
-    y = F.log("market_cap_usd")
-    fit = window.groupBy("coin_id").agg(
-        F.regr_slope(y, t).alias("slope"), F.regr_intercept(y, t).alias("icpt"),
+    rows = hist.where(F.col("snapshot_date") <= F.lit(as_of)).select(
+        "coin_id", "snapshot_date", "market_cap_usd", t.alias("t"), F.log("market_cap_usd").alias("y"),
+        F.pow(F.lit(2.0), t / half_life).alias("w"))
+    sums = rows.groupBy("coin_id").agg(
+        F.sum("w").alias("w"), F.sum(F.expr("w * t")).alias("wt"), F.sum(F.expr("w * y")).alias("wy"),
+        F.sum(F.expr("w * t * t")).alias("wtt"), F.sum(F.expr("w * t * y")).alias("wty"),
         F.count(F.lit(1)).alias("days_used"),
         F.max(F.struct("snapshot_date", "market_cap_usd"))["market_cap_usd"].alias("last_market_cap"))
-    slope = F.coalesce("slope", F.lit(0.0))
-    icpt = F.coalesce("icpt", F.log("last_market_cap"))
-    return fit.select("coin_id", "last_market_cap", F.exp(icpt + slope * horizon).alias("forecast"),
-                      (F.exp(slope) - 1).alias("daily_growth"), F.col("days_used").cast("long"))
+    slope = F.when(F.col("days_used") > 1, F.expr("try_divide(w * wty - wt * wy, w * wtt - wt * wt)"))
+    fit = sums.where("w > 0").withColumn("slope", F.coalesce(slope, F.lit(0.0)))
+    level = F.expr("(wy - slope * wt) / w")
+    return fit.select("coin_id", "last_market_cap", F.exp(level + F.col("slope") * horizon).alias("forecast"),
+                      (F.exp("slope") - 1).alias("daily_growth"), "days_used")
 
 
-def cap_forecast_7d(spark: SparkSession, folder: str, n: int = 10, lookback: int = 30,
+def cap_forecast_7d(spark: SparkSession, folder: str, n: int = 10, half_life: int = 15,
                     horizon: int = 7) -> DataFrame:
     """Forecast each current top-``n`` coin's market cap ``horizon`` days after
-    the last snapshot date, from a log-linear trend over the last ``lookback``
-    days of its history (raw zone, plus the existing fact for older days).
+    the last snapshot date, from a log-linear trend over its whole history (raw
+    zone, plus the existing fact for older days) in which recent days weigh most.
 
     ``backtest_error`` scores the method on held-out data: the same forecast
     made ``horizon`` days before the last date, as a relative error against
@@ -153,8 +167,8 @@ def cap_forecast_7d(spark: SparkSession, folder: str, n: int = 10, lookback: int
             .unionByName(older.join(daily.select("coin_id", "snapshot_date"),
                                     ["coin_id", "snapshot_date"], "left_anti"))
             .join(F.broadcast(top), "coin_id"))
-    now = _trend_forecast(hist, last_day, lookback, horizon)
-    past = _trend_forecast(hist, F.date_sub(F.lit(last_day), horizon), lookback, horizon).select(
+    now = trend_forecast(hist, last_day, half_life, horizon)
+    past = trend_forecast(hist, F.date_sub(F.lit(last_day), horizon), half_life, horizon).select(
         "coin_id", F.col("forecast").alias("_past"))
     actual = hist.where(F.col("snapshot_date") == F.lit(last_day)).select(
         "coin_id", F.col("market_cap_usd").alias("_actual"))

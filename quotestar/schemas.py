@@ -84,9 +84,6 @@ MARKET_ITEM_SCHEMA = T.StructType(
     + [T.StructField(k, T.DoubleType()) for k in MARKET_ITEM_NUMBER_KEYS]
     + [T.StructField(k, T.LongType()) for k in MARKET_ITEM_INTEGER_KEYS]
 )
-MARKET_ITEM_TEXT_SCHEMA = T.StructType(
-    [T.StructField(f.name, T.StringType()) for f in MARKET_ITEM_SCHEMA.fields]
-)
 
 # API key -> stage column.
 MARKET_FIELD_MAP = [

@@ -39,5 +39,5 @@ def spread(rows: DataFrame, *columns: str, rows_per_task: int = ROWS_PER_WRITE_T
     """
     n = write_tasks(rows, *columns, rows_per_task=rows_per_task)
     if n == 1:
-        return rows.coalesce(1)
+        return rows.repartition(1)  # unlike coalesce, leaves the work before it spread out
     return rows.repartitionByRange(n, *[F.col(c) for c in columns], F.xxhash64(*rows.columns))

@@ -11,19 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from quotestar.sources.writes import spread
 
 
-
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` landing in ``folder``.
 
-    New files matching ``name*.parquet`` are picked up as they arrive; the
-    schema is taken from the files already there.
+    New files or folders matching ``name*.parquet`` are picked up as they
+    arrive; the schema is taken from those already there.
     """
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    pattern = f"{folder}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(pattern).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(pattern)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:

@@ -98,7 +98,7 @@ def start_raw_zone_ingest(spark: SparkSession, raw_root: str, warehouse: Warehou
         days = touched(batch, "dt")
         if not days:
             return
-        raw = csvfiles.read_snapshot_csv(spark, raw_root).where(F.col("snapshot_date").isin(days))
+        raw = csvfiles.read_snapshot_csv(spark, raw_root, dates=days)
         warehouse.load(raw.where(F.col("coin_id").isNotNull()), mode="replace")
 
     return run_to_end(raw_zone_stream(spark, raw_root), handle, checkpoint)

@@ -11,14 +11,16 @@ from quotestar.operators.series import lag_in_arrival_order
 from quotestar.session import fresh_dir
 from quotestar.sources import payloads
 from quotestar.sources.tables import ASSET_DIM, MARKET_QUOTES, MARKET_RESPONSES, read_table
-from quotestar.streaming.common import replace_partitions, run_to_end, stream_table, touched, write_batch
+from quotestar.streaming.common import (read_sink, replace_partitions, run_to_end, stream_table, touched,
+                                        write_batch)
 
 
 # -- hourly price windows ------------------------------------------------------
-def hourly_windows(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def hourly_windows(stream: DataFrame) -> DataFrame:
     """Per coin and one-hour tumbling window of landing time: rows, priced rows and
-    min, max and mean price. The watermark on landed_at bounds the state."""
-    rows = stream.where(F.col("coin_id").isNotNull()).withWatermark("landed_at", delay)
+    min, max and mean price. A row counts however late its file reaches the stream, so
+    windows stay in the state: one small row per coin and hour."""
+    rows = stream.where(F.col("coin_id").isNotNull())
     return rows.groupBy("coin_id", F.window("landed_at", "1 hour")).agg(
         F.count(F.lit(1)).alias("rows"), F.count("price_usd").alias("priced"),
         F.min("price_usd").alias("min_price"), F.max("price_usd").alias("max_price"),
@@ -27,11 +29,11 @@ def hourly_windows(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
         "min_price", "max_price", "avg_price")
 
 
-def start_hourly_windows(stream: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes"):
+def start_hourly_windows(stream: DataFrame, out: str, checkpoint: str):
     """Run the windows in update mode; each batch's updated windows are stored by batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
-    return run_to_end(hourly_windows(stream, delay), handle, checkpoint, "update")
+    return run_to_end(hourly_windows(stream), handle, checkpoint, "update")
 
 
 def latest_window_rows(spark: SparkSession, out: str) -> DataFrame:
@@ -50,6 +52,8 @@ def hourly_price_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- price jump alerts ---------------------------------------------------------
 ORDER = ["landed_at", "source_file", "line_no"]
+JUMP_COLUMNS = ("coin_id string, source_file string, line_no int, landed_at timestamp, snapshot_date date, "
+                "prev_price double, price_usd double, change double, batch_id long")
 
 
 def start_price_jumps(stream: DataFrame, root: str, threshold: float = 0.1):
@@ -109,10 +113,14 @@ def price_jump_alerts(spark: SparkSession, folder: str, threshold: float = 0.1)
     """Streaming alerts of price moves above 10 percent between arrived observations."""
     root = fresh_dir(spark, "price-jumps")
     start_price_jumps(stream_table(spark, folder, MARKET_QUOTES), root, threshold)
-    return spark.read.parquet(f"{root}/alerts").drop("batch_id")
+    return read_sink(spark, f"{root}/alerts", JUMP_COLUMNS).drop("batch_id")
 
 
 # -- new coin alerts -----------------------------------------------------------
+NEW_COIN_COLUMNS = ("coin_id string, first_landed_at timestamp, first_snapshot_date date, first_name string, "
+                    "batch_id long")
+
+
 def start_new_coins(stream: DataFrame, known: DataFrame, root: str):
     """Alert once per coin absent from ``known`` at its first arrival."""
     spark = stream.sparkSession
@@ -126,12 +134,8 @@ def start_new_coins(stream: DataFrame, known: DataFrame, root: str):
             F.min(F.struct(F.col("landed_at"), F.col("name").isNull().alias("_nn"), F.col("name"))).alias("n"),
         ).select("coin_id", F.col("f.landed_at").alias("first_landed_at"),
                  F.col("f.snapshot_date").alias("first_snapshot_date"), F.col("n.name").alias("first_name"))
-        try:
-            seen = spark.read.parquet(alert_path).where(F.col("batch_id") < batch_id).select("coin_id")
-            first = first.join(seen, "coin_id", "left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
+        seen = read_sink(spark, alert_path, NEW_COIN_COLUMNS).where(F.col("batch_id") < batch_id).select("coin_id")
+        first = first.join(seen, "coin_id", "left_anti")
         write_batch(first, alert_path, batch_id)
 
     return run_to_end(stream, handle, f"{root}/checkpoint")
@@ -141,7 +145,7 @@ def new_coin_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Coins arriving in the raw zone that the asset dimension does not know."""
     root = fresh_dir(spark, "new-coins")
     start_new_coins(stream_table(spark, folder, MARKET_QUOTES), read_table(spark, folder, ASSET_DIM), root)
-    return spark.read.parquet(f"{root}/alerts").drop("batch_id")
+    return read_sink(spark, f"{root}/alerts", NEW_COIN_COLUMNS).drop("batch_id")
 
 
 # -- response health -----------------------------------------------------------

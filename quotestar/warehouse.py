@@ -12,7 +12,8 @@ appending new keys is not a transaction.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import datetime as dt
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,13 +119,17 @@ class Warehouse:
         """Write each snapshot date as one headed CSV; a date reuses its path."""
         write_snapshot_csv(snapshot, self.raw_root)
 
-    def read_raw(self) -> DataFrame:
-        return read_snapshot_csv(self.spark, self.raw_root)
+    def read_raw(self, dates: Sequence[dt.date] | None = None) -> DataFrame:
+        """The landed CSV rows, of all dates or only of ``dates``."""
+        return read_snapshot_csv(self.spark, self.raw_root, dates=dates)
 
     # -- loads -------------------------------------------------------------
     def stage(self, rows: DataFrame, mode: str = "replace") -> None:
-        """Write rows to the stage: replace their dates, or append."""
-        out = require(rows.select(*STAGE_COLUMNS), ["snapshot_date"], "stage")
+        """Write rows to the stage: replace their dates, or append.
+
+        The stage takes rows as they landed, also those without a date.
+        """
+        out = rows.select(*STAGE_COLUMNS)
         if mode == "replace":
             self._replace_partitions("stage", out)
         elif mode == "append":
