@@ -28,6 +28,17 @@ def csv_schema_infer(spark: SparkSession, folder: str) -> DataFrame:
     return csvfiles.infer_column_types(validated_files(spark, folder))
 
 
+def csv_autodetect_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landed copy with detected column types, whatever its header.
+
+    The records are appended to tables with one typed column per header column.
+    Returned is each field with its record, position, column name and type.
+    """
+    typed = freeze(csvfiles.with_column_types(validated_files(spark, folder)).select("file_id", "_columns", "_records"))
+    csvfiles.append_detected_tables(typed, fresh_dir(spark, "detected"))
+    return csvfiles.detected_values(typed)
+
+
 def raw_zone_daily_counts(spark: SparkSession, folder: str, view: str = "raw_snapshot_files") -> DataFrame:
     """Files, copies, valid latest copies, records and coins per path date.
 

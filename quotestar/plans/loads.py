@@ -19,7 +19,7 @@ from quotestar.operators.topn import top_n_by_market_cap
 from quotestar.schemas import ASSET_COLUMNS, DATE_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, STAGE_COLUMNS
 from quotestar.session import fresh_dir, freeze
 from quotestar.sources import payloads, tables
-from quotestar.warehouse import Warehouse, require
+from quotestar.warehouse import Warehouse
 
 # Last date held by the existing warehouse; raw-zone dates up to it are back-fills.
 HISTORY_END = "2022-12-31"
@@ -65,6 +65,13 @@ def fact_load(spark: SparkSession, folder: str) -> DataFrame:
     return wh.load_facts(stage, mode="replace")
 
 
+def run_date_fact_load(spark: SparkSession, folder: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Stage every raw row, then load the fact rows of one run date (by default the latest)."""
+    wh = existing_warehouse(spark, folder, "run-date")
+    wh.stage(stage_of_quotes(tables.quotes(spark, folder)))
+    return wh.load_date(run_date)
+
+
 def kept_daily_rows(q: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` daily rows per snapshot date of the current raw zone (coin_id set)."""
     return top_n_by_market_cap(daily_rows(current_rows(q)), n).select(*STAGE_COLUMNS)
@@ -114,23 +121,18 @@ def fact_backfill_replace(spark: SparkSession, folder: str, end: str = HISTORY_E
     """Replace the fact rows of back-filled raw dates (up to ``end``); keep all others.
 
     New rows use existing keys only; daily rows without both keys are reported
-    by ``backfill_unresolved`` and not written. The fact is carried over for
-    every other date, and the back-fill dates' partitions are written fresh,
-    so a date whose rows all lack keys ends up empty rather than stale.
+    by ``backfill_unresolved`` and not written. Only the back-fill dates'
+    partitions change; a date whose rows all lack keys ends up empty.
     """
+    wh = existing_warehouse(spark, folder, "fact-backfill", fact=True)
     q = latest_copies(tables.quotes(spark, folder))
     daily = daily_rows(q).where(F.col("snapshot_date") <= F.lit(end).cast("date")).select(*STAGE_COLUMNS)
     daily = freeze(daily)
     # Back-fill dates: bounded by the calendar up to ``end``.
     dates = [r["snapshot_date"] for r in daily.select("snapshot_date").distinct().collect()]
-    old = tables.snapshot_fact(spark, folder)
-    wh = Warehouse(spark, fresh_dir(spark, "fact-backfill"))
-    wh.seed(assets=tables.asset_dim(spark, folder), dates=tables.date_dim(spark, folder),
-            fact=old.where(~F.col("snapshot_date").isin(dates)) if dates else old)
     wh.report("unresolved", unresolved(daily, wh.read("asset_dim"), wh.read("date_dim")))
     fresh = resolve_keys(daily, wh.read("asset_dim"), wh.read("date_dim")).withColumn("insert_ts", wh.now)
-    fresh = require(fresh, ["date_key", "asset_key", "snapshot_date"], "fact").select(*FACT_SCHEMA.fieldNames())
-    wh._replace_partitions("fact", freeze(fresh))
+    wh.replace_dates("fact", freeze(fresh.select(*FACT_SCHEMA.fieldNames())), dates)
     return wh.facts()
 
 
@@ -161,7 +163,7 @@ def fact_dedupe_repair(spark: SparkSession, folder: str) -> DataFrame:
     dates = [r["snapshot_date"] for r in touched.collect()]
     if dates:
         part = freeze(dedupe_fact(fact.where(F.col("snapshot_date").isin(dates))))
-        wh._replace_partitions("fact", part.select(*FACT_SCHEMA.fieldNames()))
+        wh.replace_dates("fact", part.select(*FACT_SCHEMA.fieldNames()), dates)
     return wh.read("fact")
 
 

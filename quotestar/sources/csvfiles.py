@@ -138,18 +138,18 @@ def typed_rows(validated: DataFrame, keep: tuple[str, ...] = ("file_id",)) -> Da
     return exploded.select(*keep, *cols)
 
 
-def infer_column_types(validated: DataFrame) -> DataFrame:
-    """Per header column of each copy: 'bigint', 'double', 'date' or 'string'.
+def with_column_types(validated: DataFrame) -> DataFrame:
+    """Add ``_columns``: position, name and type of each header column of each copy.
 
-    The narrowest type every non-empty field of the column fits; a column
-    without non-empty fields is 'string'. Fields are not trimmed, and extra
-    fields beyond the header are ignored. Works row by row, no shuffle.
+    The type is 'bigint', 'double', 'date' or 'string', the narrowest that every
+    non-empty field of the column fits; a column without non-empty fields is
+    'string'. Fields are not trimmed, and extra fields beyond the header are
+    ignored. Works row by row, no shuffle.
     """
     header = F.coalesce(F.try_element_at(csv_records(F.col("content")), F.lit(1)),
                         F.array().cast(T.ArrayType(T.StringType())))
-    df = validated.withColumn("_header", header)
 
-    def kind(h: Column, i: Column) -> Column:
+    def kind(i: Column) -> Column:
         vals = F.filter(F.transform("_records", lambda r: F.try_element_at(r, i + 1)),
                         lambda v: v.isNotNull())
         return (F.when(F.size(vals) == 0, F.lit("string"))
@@ -158,9 +158,54 @@ def infer_column_types(validated: DataFrame) -> DataFrame:
                 .when(F.forall(vals, is_date), F.lit("date"))
                 .otherwise(F.lit("string")))
 
-    cols = F.transform("_header", lambda h, i: F.struct(
-        (i + 1).cast("int").alias("position"), h.alias("column_name"), kind(h, i).alias("inferred_type")))
-    return df.select("file_id", F.inline(cols))
+    return validated.withColumn("_header", header).withColumn("_columns", F.transform("_header", lambda h, i: F.struct(
+        (i + 1).cast("int").alias("position"), h.alias("column_name"), kind(i).alias("inferred_type")))).drop("_header")
+
+
+def infer_column_types(validated: DataFrame) -> DataFrame:
+    """One row per header column of each copy, with the type its fields have."""
+    return with_column_types(validated).select("file_id", F.inline("_columns"))
+
+
+def typed_value(text: Column, kind: str) -> Column:
+    """A field as a value of one of the detected types."""
+    return F.try_to_date(text, "yyyy-MM-dd") if kind == "date" else text.try_cast(kind)
+
+
+def detected_values(typed: DataFrame) -> DataFrame:
+    """Every field of every data record, in the value column of its column's type."""
+    records = typed.select("file_id", "_columns", F.posexplode("_records").alias("_at", "_r"))
+    fields = F.transform("_columns", lambda c: F.struct(
+        c["position"].alias("position"), c["column_name"].alias("column_name"),
+        c["inferred_type"].alias("column_type"), F.try_element_at("_r", c["position"]).alias("_text")))
+    rows = records.select("file_id", (F.col("_at") + 1).cast("long").alias("record"), F.inline(fields))
+    return rows.select("file_id", "record", "position", "column_name", "column_type", *[
+        F.when(F.col("column_type") == kind, typed_value(F.col("_text"), kind)).alias(f"{kind}_value")
+        for kind in ("bigint", "double", "date", "string")])
+
+
+def append_detected_tables(typed: DataFrame, root: str) -> list[str]:
+    """Append the records to tables under ``root``, one for each list of column names and types.
+
+    Each table has one typed column per header column. Columns without a name, or
+    with one used before, are named by position. Returns the tables' folders.
+    """
+    keyed = typed.withColumn("_layout", F.sha2(F.to_json("_columns"), 256))
+    # One entry for each layout, of which exporters have few however many files they write.
+    layouts = keyed.where(F.size("_columns") > 0).select("_layout", "_columns").distinct().collect()
+    paths = []
+    for layout in layouts:
+        columns, seen = [], set()
+        for c in layout["_columns"]:
+            name = c["column_name"]
+            if name is None or name.lower() in seen:
+                name = f"column_{c['position']}"
+            seen.add(name.lower())
+            columns.append(typed_value(_field(F.col("_r"), c["position"] - 1), c["inferred_type"]).alias(name))
+        paths.append(f"{root}/{layout['_layout'][:16]}")
+        (keyed.where(F.col("_layout") == layout["_layout"]).select(F.explode("_records").alias("_r"))
+         .select(*columns).write.mode("append").parquet(paths[-1]))
+    return paths
 
 
 # Options that make Spark's CSV writer and reader agree on every value: RFC 4180

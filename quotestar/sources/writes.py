@@ -10,7 +10,9 @@ written in parallel.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,3 +43,21 @@ def spread(rows: DataFrame, *columns: str, rows_per_task: int = ROWS_PER_WRITE_T
     if n == 1:
         return rows.repartition(1)  # unlike coalesce, leaves the work before it spread out
     return rows.repartitionByRange(n, *[F.col(c) for c in columns], F.xxhash64(*rows.columns))
+
+
+def replace_dates(rows: DataFrame, path: str, column: str, dates: Collection[dt.date] = ()) -> None:
+    """Overwrite the date partitions of a table that ``rows`` or ``dates`` name.
+
+    A date of ``dates`` without rows ends up empty; all other partitions stay.
+    """
+    filled = {r[0] for r in rows.select(column).distinct().collect()} if dates else set()
+    (spread(rows, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+    emptied = sorted(set(dates) - filled - {None})
+    if not emptied:
+        return
+    # A dynamic overwrite leaves such dates alone, so each one's folder is overwritten with no rows.
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path).where(F.col(column).isin(emptied))
+    nothing = rows.sparkSession.createDataFrame([], rows.drop(column).schema)
+    for row in stored.select(column).distinct().collect():
+        nothing.write.mode("overwrite").parquet(f"{path}/{column}={row[0]}")

@@ -11,7 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from quotestar.sources.writes import spread
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+# Files one micro-batch takes at most; the rest follow in the next batches.
+FILES_PER_BATCH = 1000
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files of table ``name`` landing in ``folder``.
 
     New files or folders matching ``name*.parquet`` are picked up as they
@@ -19,9 +23,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
     """
     pattern = f"{folder}/{name}*.parquet"
     reader = spark.readStream.schema(spark.read.parquet(pattern).schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(pattern)
+    return reader.option("maxFilesPerTrigger", max_files).parquet(pattern)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
@@ -39,17 +41,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[str,
         out.unpersist()
 
 
-def replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Overwrite the partitions of ``column`` present in ``df`` (kept in memory
-    for the write, which reads it three times)."""
-    rows = df.persist()
-    try:
-        (spread(rows, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column).parquet(path))
-    finally:
-        rows.unpersist()
-
-
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "append") -> StreamingQuery:
     """Process everything available now through ``handler`` and stop."""
@@ -67,8 +58,8 @@ def touched(df: DataFrame, column: str) -> list:
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A batch-keyed sink as a table; a sink that never received rows is empty."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], schema)
         raise

@@ -8,20 +8,16 @@ from pyspark.sql import types as T
 
 from quotestar.functions.selection import arg_max
 from quotestar.plans.loads import kept_daily_rows
-from quotestar.schemas import STAGE_COLUMNS
+from quotestar.schemas import STAGE_COLUMNS, STAGE_SCHEMA
 from quotestar.session import fresh_dir
 from quotestar.sources import csvfiles
 from quotestar.sources.tables import ASSET_DIM, DATE_DIM, SNAPSHOT_FILES, quotes, read_table
-from quotestar.streaming.common import replace_partitions, run_to_end, stream_table, touched, write_batch
+from quotestar.sources.writes import replace_dates
+from quotestar.streaming.common import read_sink, run_to_end, stream_table, touched, write_batch
 from quotestar.warehouse import Warehouse
 
 INGEST_COLUMNS = ["file_id", *STAGE_COLUMNS]
-
-
-def current_copies(copies: DataFrame) -> DataFrame:
-    """Records of each path's latest valid copy."""
-    latest = arg_max(copies, ["path"], ["landed_at", "file_id"], ["path", "file_id"])
-    return copies.join(latest, ["path", "file_id"], "left_semi")
+ACCEPTED = "file_id long, path string, dt date, landed_at timestamp, batch_id long"
 
 
 def start_ingest(stream: DataFrame, root: str, warehouse: Warehouse | None = None):
@@ -32,42 +28,34 @@ def start_ingest(stream: DataFrame, root: str, warehouse: Warehouse | None = Non
     Rejected copies are recorded in ``root/rejected`` with their reason.
     """
     spark = stream.sparkSession
-    copies, rejected, current = f"{root}/copies", f"{root}/rejected", f"{root}/current"
+    accepted, copies, rejected, current = (f"{root}/{name}" for name in ("accepted", "copies", "rejected", "current"))
+    names = ("file_id", "path", "dt", "landed_at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         v = csvfiles.with_validation(batch)
-        write_batch(v.where(F.col("problem").isNotNull()).select("file_id", "path", "dt", "landed_at", "problem"),
-                    rejected, batch_id)
+        write_batch(v.where(F.col("problem").isNotNull()).select(*names, "problem"), rejected, batch_id)
         good = v.where(F.col("problem").isNull())
-        rows = csvfiles.typed_rows(good, ("file_id", "path", "dt", "landed_at"))
-        write_batch(rows, copies, batch_id, ("dt",))
-        dts = touched(good, "dt")
+        write_batch(good.select(*names), accepted, batch_id, ("dt",))
+        write_batch(csvfiles.typed_rows(good, names), copies, batch_id, ("dt",))
+        files = read_sink(spark, accepted, ACCEPTED)
+        dts = touched(files.where(F.col("batch_id") == batch_id), "dt")
         if not dts:
             return
-        stored = spark.read.parquet(copies).where(F.col("dt").isin(dts)).drop("batch_id")
-        before = spark.read.parquet(current).where(F.col("dt").isin(dts)) if batch_id > 0 and _exists(spark, current) else None
-        now = current_copies(stored).select("dt", *INGEST_COLUMNS)
-        dates = touched(now, "snapshot_date")
-        if before is not None:
-            dates = sorted(set(dates) | set(touched(before, "snapshot_date")))
-        replace_partitions(now, current, "dt")
+        # The latest copy of a path counts, also one without records.
+        latest = arg_max(files.where(F.col("dt").isin(dts)), ["path"], ["landed_at", "file_id"], ["path", "file_id"])
+        stored = read_sink(spark, copies, f"{ACCEPTED}, {STAGE_SCHEMA.toDDL()}").where(F.col("dt").isin(dts))
+        now = stored.join(latest, ["path", "file_id"], "left_semi").select("dt", *INGEST_COLUMNS)
+        everything = f"dt date, file_id long, {STAGE_SCHEMA.toDDL()}"
+        before = read_sink(spark, current, everything).where(F.col("dt").isin(dts))
+        dates = sorted(set(touched(now, "snapshot_date")) | set(touched(before, "snapshot_date")))
+        replace_dates(now, current, "dt", dts)
         if warehouse is not None and dates:
-            day_rows = spark.read.parquet(current).where(F.col("snapshot_date").isin(dates))
-            warehouse.load(day_rows.select(*STAGE_COLUMNS), mode="replace")
+            day_rows = read_sink(spark, current, everything).where(F.col("snapshot_date").isin(dates))
+            warehouse.load(day_rows.select(*STAGE_COLUMNS), mode="replace", dates=dates)
 
     return run_to_end(stream, handle, f"{root}/checkpoint")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-
-
 def incremental_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landed CSV copies into stage and star; return the current records."""
     root = fresh_dir(spark, "ingest")

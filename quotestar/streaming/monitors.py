@@ -11,7 +11,8 @@ from quotestar.operators.series import lag_in_arrival_order
 from quotestar.session import fresh_dir
 from quotestar.sources import payloads
 from quotestar.sources.tables import ASSET_DIM, MARKET_QUOTES, MARKET_RESPONSES, read_table
-from quotestar.streaming.common import (read_sink, replace_partitions, run_to_end, stream_table, touched,
+from quotestar.sources.writes import replace_dates
+from quotestar.streaming.common import (read_sink, run_to_end, stream_table, touched,
                                         write_batch)
 
 
@@ -174,7 +175,7 @@ def start_response_health(stream: DataFrame, root: str):
             return
         stored = spark.read.parquet(store).where(F.col("fetch_date").isin(days))
         once = stored.dropDuplicates(["response_id"])
-        replace_partitions(health_counts(once).withColumn("fetch_date", utc_date("hour")), counts, "fetch_date")
+        replace_dates(health_counts(once).withColumn("fetch_date", utc_date("hour")), counts, "fetch_date")
 
     return run_to_end(stream, handle, f"{root}/checkpoint")
 

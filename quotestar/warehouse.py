@@ -13,7 +13,7 @@ appending new keys is not a transaction.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from quotestar.schemas import (ASSET_COLUMNS, ASSET_SCHEMA, DATE_COLUMNS, DATE_S
                                FACT_COLUMNS, FACT_SCHEMA, REQUIRED, STAGE_COLUMNS, STAGE_SCHEMA)
 from quotestar.session import freeze
 from quotestar.sources.csvfiles import read_snapshot_csv, write_snapshot_csv
-from quotestar.sources.writes import spread
+from quotestar.sources.writes import replace_dates, spread
 
 SCHEMAS = {"stage": STAGE_SCHEMA, "asset_dim": ASSET_SCHEMA, "date_dim": DATE_SCHEMA,
            "fact": FACT_SCHEMA}
@@ -93,21 +93,19 @@ class Warehouse:
             w = rows.write.mode("append")
         w.parquet(self.path(table))
 
-    def _replace_partitions(self, table: str, rows: DataFrame) -> None:
-        """Overwrite exactly the date partitions present in ``rows``."""
-        part = PARTITIONED[table]
-        (spread(rows, part).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.path(table)))
+    def replace_dates(self, table: str, rows: DataFrame, dates: Collection[dt.date] = ()) -> None:
+        """Overwrite the date partitions that ``rows`` or ``dates`` name; dates without rows become empty."""
+        replace_dates(rows, self.path(table), PARTITIONED[table], dates)
 
     def seed(self, assets: DataFrame | None = None, dates: DataFrame | None = None,
              fact: DataFrame | None = None) -> None:
-        """Start from existing warehouse state (appends the given rows as they are)."""
-        if assets is not None:
-            self._append("asset_dim", assets.select(*ASSET_SCHEMA.fieldNames()))
-        if dates is not None:
-            self._append("date_dim", dates.select(*DATE_SCHEMA.fieldNames()))
-        if fact is not None:
-            self._append("fact", fact.select(*FACT_SCHEMA.fieldNames()))
+        """Start from existing warehouse state (appends the given rows as they are).
+
+        A null in a required column fails the write.
+        """
+        for table, rows in (("asset_dim", assets), ("date_dim", dates), ("fact", fact)):
+            if rows is not None:
+                self._append(table, require(rows.select(*SCHEMAS[table].fieldNames()), REQUIRED[table], table))
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Append rows to a side table of the warehouse (quarantine, rejects, gaps)."""
@@ -124,14 +122,14 @@ class Warehouse:
         return read_snapshot_csv(self.spark, self.raw_root, dates=dates)
 
     # -- loads -------------------------------------------------------------
-    def stage(self, rows: DataFrame, mode: str = "replace") -> None:
-        """Write rows to the stage: replace their dates, or append.
+    def stage(self, rows: DataFrame, mode: str = "replace", dates: Collection[dt.date] = ()) -> None:
+        """Write rows to the stage: replace their dates (and ``dates``), or append.
 
         The stage takes rows as they landed, also those without a date.
         """
         out = rows.select(*STAGE_COLUMNS)
         if mode == "replace":
-            self._replace_partitions("stage", out)
+            self.replace_dates("stage", out, dates)
         elif mode == "append":
             self._append("stage", out)
         else:
@@ -165,18 +163,20 @@ class Warehouse:
         self._write_facts(rows, mode)
         return rows.select(*FACT_COLUMNS)
 
-    def _write_facts(self, rows: DataFrame, mode: str) -> None:
+    def _write_facts(self, rows: DataFrame, mode: str, dates: Collection[dt.date] = ()) -> None:
         if mode == "replace":
-            self._replace_partitions("fact", rows)
+            self.replace_dates("fact", rows, dates)
         elif mode == "append":
             self._append("fact", rows)
         else:
             raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
 
     def load(self, snapshot: DataFrame, mode: str = "replace", variants: str = "first",
-             land: bool = False) -> DataFrame:
+             land: bool = False, dates: Collection[dt.date] = ()) -> DataFrame:
         """Load snapshot rows of any set of dates: (land,) stage, dimensions, fact.
 
+        In replace mode, dates of ``dates`` without rows become empty.
+
         Rows without a coin_id must be set aside by the caller; they are
         rejected here. Returns the fact rows written for the loaded dates.
         The rows are frozen once, so every step reads the same input and the
@@ -185,13 +185,30 @@ class Warehouse:
         rows = freeze(require(snapshot.select(*STAGE_COLUMNS), ["coin_id"], "stage"))
         if land:
             self.land(rows)
-        self.stage(rows, mode)
+        self.stage(rows, mode, dates)
         self.upsert_assets(rows, variants)
         self.upsert_dates(rows)
         facts = freeze(require(self.fact_rows(rows), REQUIRED["fact"], "fact").withColumn("insert_ts", self.now))
-        self._write_facts(facts.select(*FACT_SCHEMA.fieldNames()), mode)
+        self._write_facts(facts.select(*FACT_SCHEMA.fieldNames()), mode, dates)
         return facts.select(*FACT_COLUMNS)
 
+    def load_date(self, run_date: dt.date | str | None = None) -> DataFrame:
+        """Load one date (the latest by default) from a stage that holds many.
+
+        Both dimensions are extended from the whole stage first. Then only that
+        date's fact partition is replaced. Returns its fact rows.
+        """
+        stage = self.read("stage")
+        wanted = F.max("snapshot_date") if run_date is None else F.first(F.lit(run_date).cast("date"))
+        day = stage.agg(wanted.alias("day")).first()["day"]
+        if day is None:
+            return self.facts([])
+        self.upsert_assets(stage)
+        self.upsert_dates(stage)
+        rows = require(self.fact_rows(self.stage_rows(day, day)), REQUIRED["fact"], "fact")
+        self.replace_dates("fact", rows.withColumn("insert_ts", self.now).select(*FACT_SCHEMA.fieldNames()), [day])
+        return self.facts([day])
+
     def facts(self, dates: list | None = None) -> DataFrame:
         """Fact rows (without insert time), optionally of the given dates only."""
         f = self.read("fact")
