@@ -143,3 +143,19 @@ def fact_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows whose keys do not resolve or whose date key disagrees with the date."""
     return integrity_problems(snapshot_fact(spark, folder), asset_dim(spark, folder),
                               date_dim(spark, folder))
+
+
+def market_calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Market cap, volume, coins and days of the star by month, quarter and year, and in all."""
+    fact = snapshot_fact(spark, folder).join(asset_dim(spark, folder).select("asset_key", "coin_id"), "asset_key")
+    daily = arg_max(fact, ["coin_id", "snapshot_date"],
+                    ["insert_ts", -F.col("asset_key"), "market_cap_usd", "volume_24h_usd"],
+                    ["coin_id", "snapshot_date", "market_cap_usd", "volume_24h_usd"])
+    periods = F.array(*[F.struct(F.lit(level).alias("level"), F.trunc("snapshot_date", level).alias("period_start"))
+                        for level in ("month", "quarter", "year")],
+                      F.struct(F.lit("all").alias("level"), F.lit(None).cast("date").alias("period_start")))
+    valued = F.when(F.col("market_cap_usd").isNotNull(), F.col("snapshot_date"))
+    return daily.select("*", F.inline(periods)).groupBy("level", "period_start").agg(
+        F.countDistinct("snapshot_date").alias("days"), F.countDistinct("coin_id").alias("coins"),
+        F.try_divide(F.sum("market_cap_usd"), F.countDistinct(valued)).alias("mean_market_cap"),
+        F.sum("volume_24h_usd").alias("total_volume"))
