@@ -17,7 +17,10 @@ from quotestar.session import fresh_dir, freeze
 from quotestar.sources.payloads import utc_date
 from quotestar.sources.tables import quotes
 
-BY_DAY = Window.partitionBy("coin_id").orderBy("snapshot_date")
+
+def by_day() -> Window:
+    """Each coin's rows in date order."""
+    return Window.partitionBy("coin_id").orderBy("snapshot_date")
 
 
 def asset_history_dim(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,12 +32,12 @@ def asset_history_dim(spark: SparkSession, folder: str) -> DataFrame:
     daily = daily_rows(current_rows(quotes(spark, folder))).select(
         "coin_id", "snapshot_date", F.lower(F.trim("symbol")).alias("symbol"), F.trim("name").alias("name"))
     spelled = daily.where("symbol <> '' AND name <> ''").withColumn(
-        "_before", F.lag(F.struct("symbol", "name")).over(BY_DAY))
+        "_before", F.lag(F.struct("symbol", "name")).over(by_day()))
     starts = spelled.where(~F.struct("symbol", "name").eqNullSafe(F.col("_before")))
     versions = starts.select(
-        "coin_id", F.row_number().over(BY_DAY).cast("long").alias("version"), "symbol", "name",
+        "coin_id", F.row_number().over(by_day()).cast("long").alias("version"), "symbol", "name",
         F.col("snapshot_date").alias("valid_from"),
-        F.date_sub(F.lead("snapshot_date").over(BY_DAY), 1).alias("valid_to"))
+        F.date_sub(F.lead("snapshot_date").over(by_day()), 1).alias("valid_to"))
     path = fresh_dir(spark, "asset-history")
     versions.write.parquet(path)
     return spark.read.schema(versions.schema).parquet(path)
@@ -43,7 +46,7 @@ def asset_history_dim(spark: SparkSession, folder: str) -> DataFrame:
 def filled_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each coin's price on every day from its first to its last, missing days carried forward."""
     daily = daily_rows(current_rows(quotes(spark, folder))).where("price_usd IS NOT NULL")
-    until = F.coalesce(F.date_sub(F.lead("snapshot_date").over(BY_DAY), 1), "snapshot_date")
+    until = F.coalesce(F.date_sub(F.lead("snapshot_date").over(by_day()), 1), "snapshot_date")
     return (daily.withColumn("_until", until)
             .withColumn("date", F.explode(F.sequence("snapshot_date", "_until")))
             .select("coin_id", "date", "price_usd", "market_cap_usd",
