@@ -1,6 +1,6 @@
 """Exact Jaccard join of documents on their word shingles, by vertical partitioning.
 
-All shingles get one global order: frequent ones last, otherwise by hash. The
+All shingles get one global order: the rarest first, those of equal counts by hash. The
 order is cut into fragments that separate tasks handle. Similar documents must
 share a shingle near the front of both sets, so only the fronts are indexed.
 The overlap of a candidate pair is counted fragment by fragment and summed.
@@ -85,20 +85,23 @@ def survey(docs: DataFrame, width: int = 5) -> DataFrame:
     return _keyed(docs).mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
-def frequent_shingles(counts: DataFrame) -> np.ndarray:
-    """The shingles of ``counts`` (gram, times) that many documents share, at most ``FREQUENT``, in order."""
+def frequent_shingles(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of ``counts`` (gram, times) that many documents share, at most ``FREQUENT``, and their times."""
     top = (counts.groupBy("gram").agg(F.sum("times").alias("times")).where(F.col("times") >= OFTEN)
-           .orderBy(F.desc("times"), "gram").limit(FREQUENT))
-    return np.sort(np.array([r["gram"] for r in top.collect()], np.int64).view(np.uint64))
+           .orderBy(F.desc("times"), "gram").limit(FREQUENT)).collect()
+    grams = np.array([r["gram"] for r in top], np.int64).view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], np.array([r["times"] for r in top], np.int64)[order]
 
 
-def _postings(docs: DataFrame, width: int, percent: int, total: int, frequent: np.ndarray) -> DataFrame:
+def _postings(docs: DataFrame, width: int, percent: int, total: int,
+              frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Front shingles that several nodes share: ``gram``, ``node``, its ``n`` and the shingle's ``place`` in it.
 
     ``total`` is the size of all sets together.
     """
     bits = max(6, math.ceil(math.log2(max(1, total / FRAGMENT_SHINGLES))))
-    ends = np.append(frequent, np.uint64(0))
+    known, times = np.append(frequent[0], np.uint64(0)), np.append(frequent[1], 0)
 
     def batch_of(out: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
@@ -112,8 +115,9 @@ def _postings(docs: DataFrame, width: int, percent: int, total: int, frequent: n
                 n, m1, m2 = _marks(grams)
                 if n == 0:
                     continue
-                last = ends[np.searchsorted(frequent, grams)] == grams
-                front = np.concatenate([grams[~last], grams[last]])[:n + (-n * percent // 100) + 1]
+                found = np.searchsorted(known[:-1], grams)
+                rarest = np.argsort(np.where(known[found] == grams, times[found], 0), kind="stable")
+                front = grams[rarest[:n + (-n * percent // 100) + 1]]
                 places = np.arange(len(front), dtype=np.uint32)
                 order = np.argsort(front)
                 front, places = front[order], places[order]
@@ -213,10 +217,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     surveyed = stored(survey(docs, width), "survey")
     sets = surveyed.where("gram is null")
     total = sets.agg(F.sum("n")).first()[0] or 0
-    frequent = frequent_shingles(surveyed.where("gram is not null"))
-    # The first index has exact counts, which show what the survey of single tasks overlooked.
-    first = _postings(docs, width, percent, total, frequent).select("gram", F.lit(1).alias("times"))
-    frequent = np.union1d(frequent, frequent_shingles(first))
+    counts = surveyed.where("gram is not null").select("gram", "times")
+    # The first index shows what the survey of single tasks overlooked.
+    first = _postings(docs, width, percent, total, frequent_shingles(counts)).select("gram", F.lit(1).alias("times"))
+    frequent = frequent_shingles(counts.unionByName(first))
     postings = stored(_postings(docs, width, percent, total, frequent), "postings")
 
     # Every node with the one in which the shared shingle comes first.
