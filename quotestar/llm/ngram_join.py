@@ -34,6 +34,8 @@ OVERLAP_FRAGMENTS = 4
 # number of candidates only, never the result.
 FREQUENT = 131_072
 OFTEN = 16
+# Bits of the sketch that shows how much two sets differ at least.
+PARITY_BITS = 2048
 # Slots that thin out a table before it is joined; they bound what is broadcast.
 SLOTS = 1 << 20
 
@@ -50,27 +52,37 @@ def _marks(grams: np.ndarray) -> tuple[int, int, int]:
         mix(grams).sum(dtype=np.uint64).astype(np.int64))
 
 
+def _parity(grams: np.ndarray) -> bytes:
+    """For each slot of the hash range, whether an odd number of shingles falls into it.
+
+    Every slot in which two sets disagree holds a shingle that only one of them has.
+    """
+    slots = (grams % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=PARITY_BITS) & 1 == 1).tobytes()
+
+
 def survey(docs: DataFrame, width: int = 5) -> DataFrame:
     """One row per document and one per shingle seen in several documents of a task.
 
-    A document has ``key``, ``doc_id``, the size ``n`` of its set and two marks
-    of it; a shingle has ``gram`` and ``times``, counted over distinct sets.
+    A document has ``key``, ``doc_id``, the size ``n`` of its set, two marks and
+    the ``parity`` of it; a shingle has ``gram`` and ``times``, counted over distinct sets.
     """
-    names = ["key", "doc_id", "n", "m1", "m2", "gram", "times"]
+    names = ["key", "doc_id", "n", "m1", "m2", "gram", "times", "parity"]
 
     def shingle_rows(found: list[np.ndarray]) -> pa.RecordBatch:
         grams, counts = np.unique(np.concatenate(found), return_counts=True)
         often = counts > 2
         none = pa.nulls(int(often.sum()), pa.int64())
-        return pa.RecordBatch.from_arrays([none] * 5 + [pa.array(grams[often].view(np.int64)), pa.array(counts[often])],
-                                          names)
+        return pa.RecordBatch.from_arrays([none] * 5 + [pa.array(grams[often].view(np.int64)), pa.array(counts[often]),
+                                                        pa.nulls(len(none), pa.binary())], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = {}, 0
         for batch in batches:
-            marks = []
+            marks, parities = [], []
             for grams in shingle_sets(batch.column(2).to_pylist(), width):
                 marks.append(_marks(grams))
+                parities.append(_parity(grams))
                 if marks[-1] not in found:
                     found[marks[-1]] = grams
                     size += len(grams)
@@ -79,10 +91,10 @@ def survey(docs: DataFrame, width: int = 5) -> DataFrame:
                     found, size = {}, 0
             none = pa.nulls(len(marks), pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *[pa.array(c, pa.int64()) for c in zip(*marks)],
-                                              none, none], names)
+                                              none, none, pa.array(parities, pa.binary())], names)
         if found:
             yield shingle_rows(list(found.values()))
-    return _keyed(docs).mapInArrow(run, ", ".join(f"{name} long" for name in names))
+    return _keyed(docs).mapInArrow(run, ", ".join(f"{name} long" for name in names[:-1]) + ", parity binary")
 
 
 def frequent_shingles(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +110,7 @@ def _postings(docs: DataFrame, width: int, percent: int, total: int,
               frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Front shingles that several nodes share: ``gram``, ``node``, its ``n`` and the shingle's ``place`` in it.
 
+    ``before`` is a short hash of the shingle one place ahead.
     ``total`` is the size of all sets together.
     """
     bits = max(6, math.ceil(math.log2(max(1, total / FRAGMENT_SHINGLES))))
@@ -106,7 +119,7 @@ def _postings(docs: DataFrame, width: int, percent: int, total: int,
     def batch_of(out: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array(c, pa.int64() if i < 5 else pa.binary()) for i, c in enumerate(zip(*out))],
-            ["fragment", "node", "n", "m1", "m2", "grams", "places"])
+            ["fragment", "node", "n", "m1", "m2", "grams", "places", "befores"])
 
     def fronts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
@@ -120,10 +133,12 @@ def _postings(docs: DataFrame, width: int, percent: int, total: int,
                 front = grams[rarest[:n + (-n * percent // 100) + 1]]
                 places = np.arange(len(front), dtype=np.uint32)
                 order = np.argsort(front)
+                befores = np.roll(front, 1).astype(np.uint32)[order]
                 front, places = front[order], places[order]
                 fragments = (front >> np.uint64(64 - bits)).astype(np.int64)
                 edges = np.flatnonzero(np.diff(fragments, prepend=-1, append=-1)).tolist()
-                out += [(int(fragments[i]), key, n, m1, m2, front[i:j].tobytes(), places[i:j].tobytes())
+                out += [(int(fragments[i]), key, n, m1, m2, front[i:j].tobytes(), places[i:j].tobytes(),
+                         befores[i:j].tobytes())
                         for i, j in zip(edges[:-1], edges[1:])]
                 if len(out) > 20_000:
                     yield batch_of(out)
@@ -142,11 +157,12 @@ def _postings(docs: DataFrame, width: int, percent: int, total: int,
         return pd.DataFrame({
             "gram": grams[keep].view(np.int64), "node": np.repeat(rows["node"].to_numpy(), sizes)[keep],
             "n": np.repeat(rows["n"].to_numpy(), sizes)[keep],
-            "place": np.frombuffer(b"".join(rows["places"]), np.uint32)[keep].astype(np.int64)})
+            "place": np.frombuffer(b"".join(rows["places"]), np.uint32)[keep].astype(np.int64),
+            "before": np.frombuffer(b"".join(rows["befores"]), np.int32)[keep]})
 
     index = _keyed(docs).select("key", "text").mapInArrow(
-        fronts, "fragment long, node long, n long, m1 long, m2 long, grams binary, places binary")
-    return index.groupBy("fragment").applyInPandas(shared, "gram long, node long, n long, place long")
+        fronts, "fragment long, node long, n long, m1 long, m2 long, grams binary, places binary, befores binary")
+    return index.groupBy("fragment").applyInPandas(shared, "gram long, node long, n long, place long, before int")
 
 
 def _may_link(percent: int) -> Column:
@@ -164,6 +180,21 @@ def _pairs(rows: DataFrame, percent: int) -> DataFrame:
     return rows.where(_may_link(percent)).select("a", "b", "na", "nb").distinct()
 
 
+def _not_too_different(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches do not already show more differences than a link allows."""
+    @F.pandas_udf("long")
+    def differences(left: pd.Series, right: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(side), np.uint64).reshape(len(side), -1) for side in (left, right))
+        return pd.Series(np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64))
+
+    sketches = sets.groupBy("key").agg(F.first("parity").alias("parity"))
+    left = sketches.select(F.col("key").alias("a"), F.col("parity").alias("left"))
+    right = sketches.select(F.col("key").alias("b"), F.col("parity").alias("right"))
+    allowed = F.floor((F.col("na") + F.col("nb")) * (100 - percent) / (100 + percent) + 1e-6)
+    return (pairs.join(left, "a").join(right, "b").where(differences("left", "right") <= allowed)
+            .select("a", "b", "na", "nb"))
+
+
 def verified_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose similarity reaches ``percent``, by overlaps summed over fragments."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +257,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     # Every node with the one in which the shared shingle comes first.
     centres = postings.groupBy("gram").agg(F.min(F.struct("place", "node", "n")).alias("c")).select(
         "gram", F.col("c.node").alias("b"), F.col("c.n").alias("nb"), F.col("c.place").alias("ib"))
-    starred = stored(_pairs(_side(postings, "a").join(centres, "gram").where("a <> b"), percent), "star-pairs")
+    starred = _pairs(_side(postings, "a").join(centres, "gram").where("a <> b"), percent)
+    starred = stored(_not_too_different(starred, sets, percent), "star-pairs")
     links = stored(verified_links(docs, starred, width, percent), "star-links")
     labels = component_labels(links)
 
@@ -235,9 +267,13 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     common = rows.groupBy("gram", "label").agg(F.count(F.lit(1)).alias("k")).groupBy("gram").agg(
         F.max(F.struct("k", "label"))["label"].alias("most"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
     rows = rows.join(common, "gram").drop("labels")
-    apart = (_side(rows.where("label <> most"), "a", "label").join(_side(rows, "b", "label", "most"), "gram")
-             .where("labela <> labelb and (labelb = mostb or a < b)"))
-    apart = stored(_pairs(apart, percent).join(starred.select("a", "b"), ["a", "b"], "left_anti"), "other-pairs")
+    # Two nodes that also share the shingle one place ahead have met there.
+    apart = (_side(rows.where("label <> most"), "a", "label", "before")
+             .join(_side(rows, "b", "label", "before", "most"), "gram")
+             .where("labela <> labelb and (labelb = mostb or a < b)")
+             .where("ia = 0 or ib = 0 or beforea <> beforeb"))
+    apart = _pairs(apart, percent).join(starred.select("a", "b"), ["a", "b"], "left_anti")
+    apart = stored(_not_too_different(apart, sets, percent), "other-pairs")
     more = stored(verified_links(docs, apart, width, percent), "other-links")
     if not more.isEmpty():
         labels = component_labels(links.unionByName(more))
