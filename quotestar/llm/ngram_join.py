@@ -106,11 +106,10 @@ def frequent_shingles(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return grams[order], np.array([r["times"] for r in top], np.int64)[order]
 
 
-def _postings(docs: DataFrame, width: int, percent: int, total: int,
-              frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Front shingles that several nodes share: ``gram``, ``node``, its ``n`` and the shingle's ``place`` in it.
+def _fronts(docs: DataFrame, width: int, percent: int, total: int,
+            frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """The front shingles of every set, cut into fragments of the hash range.
 
-    ``before`` is a short hash of the shingle one place ahead.
     ``total`` is the size of all sets together.
     """
     bits = max(6, math.ceil(math.log2(max(1, total / FRAGMENT_SHINGLES))))
@@ -146,6 +145,27 @@ def _postings(docs: DataFrame, width: int, percent: int, total: int,
         if out:
             yield batch_of(out)
 
+    return _keyed(docs).select("key", "text").mapInArrow(
+        fronts, "fragment long, node long, n long, m1 long, m2 long, grams binary, places binary, befores binary")
+
+
+def _front_counts(fronts: DataFrame) -> DataFrame:
+    """``gram`` and ``times`` of the shingles that are often in the front of different sets."""
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates(["n", "m1", "m2"])
+        grams, times = np.unique(np.frombuffer(b"".join(rows["grams"]), np.uint64), return_counts=True)
+        often = times >= OFTEN
+        return pd.DataFrame({"gram": grams[often].view(np.int64), "times": times[often]})
+
+    return (fronts.select("fragment", "n", "m1", "m2", "grams").groupBy("fragment")
+            .applyInPandas(count, "gram long, times long"))
+
+
+def _postings(fronts: DataFrame) -> DataFrame:
+    """Front shingles that several nodes share: ``gram``, ``node``, its ``n`` and the shingle's ``place`` in it.
+
+    ``before`` is a short hash of the shingle one place ahead.
+    """
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node").drop_duplicates(["n", "m1", "m2"])
         grams = np.frombuffer(b"".join(rows["grams"]), np.uint64)
@@ -160,9 +180,7 @@ def _postings(docs: DataFrame, width: int, percent: int, total: int,
             "place": np.frombuffer(b"".join(rows["places"]), np.uint32)[keep].astype(np.int64),
             "before": np.frombuffer(b"".join(rows["befores"]), np.int32)[keep]})
 
-    index = _keyed(docs).select("key", "text").mapInArrow(
-        fronts, "fragment long, node long, n long, m1 long, m2 long, grams binary, places binary, befores binary")
-    return index.groupBy("fragment").applyInPandas(shared, "gram long, node long, n long, place long, before int")
+    return fronts.groupBy("fragment").applyInPandas(shared, "gram long, node long, n long, place long, before int")
 
 
 def _may_link(percent: int) -> Column:
@@ -250,9 +268,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     total = sets.agg(F.sum("n")).first()[0] or 0
     counts = surveyed.where("gram is not null").select("gram", "times")
     # The first index shows what the survey of single tasks overlooked.
-    first = _postings(docs, width, percent, total, frequent_shingles(counts)).select("gram", F.lit(1).alias("times"))
+    first = _front_counts(_fronts(docs, width, percent, total, frequent_shingles(counts)))
     frequent = frequent_shingles(counts.unionByName(first))
-    postings = stored(_postings(docs, width, percent, total, frequent), "postings")
+    postings = stored(_postings(_fronts(docs, width, percent, total, frequent)), "postings")
 
     # Every node with the one in which the shared shingle comes first.
     centres = postings.groupBy("gram").agg(F.min(F.struct("place", "node", "n")).alias("c")).select(
