@@ -28,11 +28,12 @@ def group_positions(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
             .withColumn("_pos", F.col("_rn") - F.col("_first") + 1).drop("_rn", "_first"))
 
 
-def group_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
-    """Exact median of ``value`` per group; the mean of the two middle values
-    for an even count."""
+def group_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median",
+                 least: int = 1) -> DataFrame:
+    """Exact median of ``value`` per group of at least ``least`` values; the mean
+    of the two middle values for an even count."""
     pos = group_positions(df, keys, value)
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
-    middle = pos.where((F.col("_pos") == lo) | (F.col("_pos") == hi))
+    middle = pos.where(F.col("_n") >= least).where((F.col("_pos") == lo) | (F.col("_pos") == hi))
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))
