@@ -54,14 +54,16 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPL
     """Learn from ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) marks.
 
     About ``sample`` documents of each class are used, picked by a hash of
-    their id. Labels other than 0 and 1, and ids with both, are left out.
+    their id. The scores still follow the shares that the classes have among all
+    labels. Labels other than 0 and 1, and ids with both, are left out.
     """
     known = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
              .agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most")).where("toxic = most"))
     sizes = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(BUCKETS), 10.0 if 1 in sizes else -10.0)
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, int(min(1.0, sample / n) * 2**20))])
+    shares = {k: max(1, int(min(1.0, sample / n) * 2**20)) for k, n in sizes.items()}
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
     picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**20)) < share[F.col("toxic")]).select("doc_id", "toxic")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +89,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPL
     fitted = (docs.join(F.broadcast(picked), "doc_id").select("text", F.col("toxic").cast("int")).repartition(1)
            .mapInArrow(fit, "weights binary").collect())
     weights = np.frombuffer(fitted[0]["weights"])
-    return ToxicityModel(weights[:BUCKETS], float(weights[BUCKETS]))
+    # A class sampled more densely looks more likely than it is, by the ratio of the sampling rates.
+    return ToxicityModel(weights[:BUCKETS], float(weights[BUCKETS] - np.log(shares[1] / shares[0])))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

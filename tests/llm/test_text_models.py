@@ -45,6 +45,16 @@ def test_toxicity_learns_words_that_mark_it(spark):
     assert one_class.where("predicted = 1").count() == 0
 
 
+def test_toxicity_scores_follow_the_shares_of_all_labels(spark):
+    """Made-up labels that no word explains: a tenth is toxic, but half of the sample."""
+    rng = np.random.default_rng(2)
+    words = ["stone", "river", "window", "garden"]
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(words, 200))) for i in range(1000)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    got = score_toxicity(docs, train_toxicity_model(docs, labels, sample=100)).agg(F.avg("score"), F.sum("predicted")).first()
+    assert 0.03 < got[0] < 0.25 and got[1] < 50
+
+
 # Made-up data: no address, number or card here belongs to anyone.
 TEXTS = ["mail a.b@c-d.example.org, or x@y, @z.com é@q.com a@b.c@d.e", "1.2.3.4 1.2.3.4.5.6.7.8 999.1.1.1 01.002.3.255",
          "4539 1488 0343 6467 and 4539148803436468, 1234-5678-1234-5670 1", "+1 (487) 555-7209 +12 345 + 1 +49-30-1234567 x"]
