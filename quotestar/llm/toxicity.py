@@ -21,7 +21,7 @@ from quotestar.llm.regression import train
 
 SIZES = (3, 4, 5, 6)
 BUCKETS = 1 << 20
-# Labelled documents of each class that are used for training, about.
+# Labelled documents of each class that the regression is trained on, about.
 SAMPLE_PER_CLASS = 5_000
 # Each n-gram's counts start with this many documents, shared out like the classes.
 PRIOR = 10.0
@@ -50,12 +50,34 @@ def _held(texts: list[str | None]) -> Iterator[np.ndarray]:
             first = end
 
 
+def class_frequencies(texts: DataFrame) -> np.ndarray:
+    """In how many rows of ``texts`` (text, toxic) of class 0 and class 1 each n-gram bucket occurs.
+
+    The last column counts all rows of the class.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, BUCKETS + 1), np.int64)
+        for batch in batches:
+            for ids, mark in zip(_held(batch.column(0).to_pylist()), batch.column(1).to_pylist()):
+                counts[mark, ids] += 1
+                counts[mark, BUCKETS] += 1
+        used = np.flatnonzero(counts.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, counts[:, used])], ["bucket", "other", "toxic"])
+
+    found = (texts.select("text", "toxic").mapInArrow(run, "bucket long, other long, toxic long")
+             .groupBy("bucket").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).toArrow())
+    out = np.zeros((2, BUCKETS + 1), np.int64)
+    out[:, found["bucket"].to_numpy()] = found["other"].to_numpy(), found["toxic"].to_numpy()
+    return out
+
+
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_CLASS) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) marks.
 
-    About ``sample`` documents of each class are used, picked by a hash of
-    their id. The scores still follow the shares that the classes have among all
-    labels. Labels other than 0 and 1, and ids with both, are left out.
+    N-gram statistics cover all of them; the regression sees about ``sample``
+    documents of each class, picked by a hash of their id. The scores still follow
+    the shares that the classes have among all labels. Labels other than 0 and 1,
+    and ids with both, are left out.
     """
     known = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
              .agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most")).where("toxic = most"))
@@ -66,21 +88,18 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPL
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
     picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**20)) < share[F.col("toxic")]).select("doc_id", "toxic")
 
+    counts = class_frequencies(docs.join(known, "doc_id").select("text", F.col("toxic").cast("int")))
+    size = np.maximum(1, counts[:, BUCKETS])
+    seen = counts[:, :BUCKETS] + PRIOR * (size / size.sum())[:, None]
+    ratio = np.log((seen[1] / size[1]) / (seen[0] / size[0])) * SCALE
+    ratio[np.abs(ratio) < LEAST_RATIO * SCALE] = 0
+
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, marks = [], []
-        for batch in batches:
-            held += [x.astype(np.int32) for x in _held(batch.column(0).to_pylist())]
-            marks += batch.column(1).to_pylist()
-        size = np.maximum(1, np.bincount(marks, minlength=2))
-        seen = PRIOR * np.outer(size / size.sum(), np.ones(BUCKETS))
-        for ids, mark in zip(held, marks):
-            seen[mark][ids] += 1
-        ratio = np.log((seen[1] / size[1]) / (seen[0] / size[0])) * SCALE
-        ratio[np.abs(ratio) < LEAST_RATIO * SCALE] = 0
         examples = []
-        for ids, mark in zip(held, marks):
-            telling = ids[ratio[ids] != 0]
-            examples.append((np.append(telling, BUCKETS), np.append(ratio[telling], 1.0), mark))
+        for batch in batches:
+            for ids, mark in zip(_held(batch.column(0).to_pylist()), batch.column(1).to_pylist()):
+                telling = ids[ratio[ids] != 0]
+                examples.append((np.append(telling, BUCKETS), np.append(ratio[telling], 1.0), mark))
         weights = train(examples, 2, BUCKETS + 1)
         own = weights[:, 1] - weights[:, 0]
         own[:BUCKETS] *= ratio

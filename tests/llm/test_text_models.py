@@ -55,6 +55,19 @@ def test_toxicity_scores_follow_the_shares_of_all_labels(spark):
     assert 0.03 < got[0] < 0.25 and got[1] < 50
 
 
+def test_toxicity_learns_words_that_are_rare_in_the_sample(spark):
+    """Made-up labels: each toxic text holds one of ten words, so a small sample has each word a few times."""
+    rng = np.random.default_rng(3)
+    words = ["stone", "river", "window", "garden", "paper", "yellow", "morning", "table"]
+    marks = ["grumblefish", "snorkwidget", "plimfozzle", "quabbertok", "vexidrumly", "hobjaxter", "zindlecrup",
+             "fwipnocket", "jubblemarv", "krantospil"]
+    texts = [" ".join(rng.choice(words, 30)) + (f" {marks[i // 2 % 10]}" if i % 2 else "") for i in range(1600)]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    got = score_toxicity(docs, train_toxicity_model(docs, labels, sample=100))
+    assert got.where("predicted = doc_id % 2").count() > 1550
+
+
 # Made-up data: no address, number or card here belongs to anyone.
 TEXTS = ["mail a.b@c-d.example.org, or x@y, @z.com é@q.com a@b.c@d.e", "1.2.3.4 1.2.3.4.5.6.7.8 999.1.1.1 01.002.3.255",
          "4539 1488 0343 6467 and 4539148803436468, 1234-5678-1234-5670 1", "+1 (487) 555-7209 +12 345 + 1 +49-30-1234567 x"]
