@@ -30,6 +30,8 @@ END_ID = 1
 # Tokens a task gathers before it packs them (about 1,000 sequences).
 WINDOW_TOKENS = 2_000_000
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# Strings that are one token wherever they stand in a text.
+SPECIAL = {"<|endoftext|>": 50256}
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ENCODERS: dict[str, tiktoken.Encoding] = {}
@@ -41,7 +43,7 @@ def encoder(folder: str | None = None) -> tiktoken.Encoding:
     if path not in _ENCODERS:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-        _ENCODERS[path] = tiktoken.Encoding(VOCABULARY, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        _ENCODERS[path] = tiktoken.Encoding(VOCABULARY, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
     return _ENCODERS[path]
 
 
@@ -104,7 +106,8 @@ def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None, capacit
         window, size = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(np.asarray(tokens.encode_ordinary(text.as_py() or ""), "<u4"), np.uint32(END_ID))
+                own = tokens.encode(text.as_py() or "", allowed_special="all")
+                ids = np.append(np.asarray(own, "<u4"), np.uint32(END_ID))
                 window.append((doc_id, ids))
                 size += len(ids)
                 if size >= WINDOW_TOKENS:

@@ -26,7 +26,8 @@ def test_packed_pieces_restore_every_document(spark):
         filled[r["sequence_id"]].append((r["offset"], r["length"]))
     for i, text in enumerate(texts):
         joined = [x for start in sorted(ids[i]) for x in ids[i][start]]
-        assert joined == [*encoder().encode_ordinary(text or ""), END_ID]
+        assert joined == [*encoder().encode(text or "", allowed_special="all"), END_ID]
+        assert (50256 in joined) == ("<|endoftext|>" in (text or ""))
     for pieces in filled.values():
         ends = [0, *np.cumsum([n for _, n in sorted(pieces)]).tolist()]
         assert [o for o, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= 2048
@@ -37,10 +38,10 @@ def test_packed_pieces_restore_every_document(spark):
 def test_vocabulary_equals_the_tokenizer_file(spark, sf001, tmp_path):
     import os
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     texts = [r["text"] for r in spark.read.parquet(f"{sf001}/documents.parquet").limit(200).collect()]
-    texts += ["a" * 3000, "it's 3½ × 10 km\r\n\t x", "​́ ١٢٣ 👩‍👩‍👧"]
-    assert [encoder().encode_ordinary(t) for t in texts] == [
+    texts += ["a" * 3000, "it's 3½ × 10 km\r\n\t x", "​́ ١٢٣ 👩‍👩‍👧",
+              "a <|endoftext|> b", "<|endoftext|><|endoftext|>  \n<|endoftext|>x <|endoftext", "it's  <|endoftext|>'s"]
+    assert [encoder().encode(t, allowed_special="all") for t in texts] == [
         e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
