@@ -110,7 +110,9 @@ def _fronts(docs: DataFrame, width: int, percent: int, total: int,
             frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """The front shingles of every set, cut into fragments of the hash range.
 
-    ``total`` is the size of all sets together.
+    ``total`` is the size of all sets together. Many sets may share a frequent
+    shingle, so those shingles are dealt by set instead, to fragments below 0.
+    A task gives equal sets once, or again if a smaller node turns up.
     """
     bits = max(6, math.ceil(math.log2(max(1, total / FRAGMENT_SHINGLES))))
     known, times = np.append(frequent[0], np.uint64(0)), np.append(frequent[1], 0)
@@ -121,21 +123,23 @@ def _fronts(docs: DataFrame, width: int, percent: int, total: int,
             ["fragment", "node", "n", "m1", "m2", "grams", "places", "befores"])
 
     def fronts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = []
+        out, least = [], {}
         for batch in batches:
             for key, grams in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1).to_pylist(), width)):
-                n, m1, m2 = _marks(grams)
-                if n == 0:
+                n, m1, m2 = marks = _marks(grams)
+                if n == 0 or least.get(marks, key + 1) <= key:
                     continue
+                least[marks] = key
                 found = np.searchsorted(known[:-1], grams)
-                rarest = np.argsort(np.where(known[found] == grams, times[found], 0), kind="stable")
-                front = grams[rarest[:n + (-n * percent // 100) + 1]]
+                often = np.where(known[found] == grams, times[found], 0)
+                rarest = np.argsort(often, kind="stable")[:n + (-n * percent // 100) + 1]
+                front = grams[rarest]
                 places = np.arange(len(front), dtype=np.uint32)
-                order = np.argsort(front)
-                befores = np.roll(front, 1).astype(np.uint32)[order]
-                front, places = front[order], places[order]
-                fragments = (front >> np.uint64(64 - bits)).astype(np.int64)
-                edges = np.flatnonzero(np.diff(fragments, prepend=-1, append=-1)).tolist()
+                befores = np.roll(front, 1).astype(np.uint32)
+                fragments = np.where(often[rarest] > 0, -1 - m1 % 2**bits, (front >> np.uint64(64 - bits)).astype(np.int64))
+                order = np.lexsort((front, fragments))
+                front, places, befores, fragments = front[order], places[order], befores[order], fragments[order]
+                edges = np.flatnonzero(np.diff(fragments, prepend=fragments[0] - 1, append=fragments[-1] + 1)).tolist()
                 out += [(int(fragments[i]), key, n, m1, m2, front[i:j].tobytes(), places[i:j].tobytes(),
                          befores[i:j].tobytes())
                         for i, j in zip(edges[:-1], edges[1:])]
@@ -154,7 +158,7 @@ def _front_counts(fronts: DataFrame) -> DataFrame:
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["n", "m1", "m2"])
         grams, times = np.unique(np.frombuffer(b"".join(rows["grams"]), np.uint64), return_counts=True)
-        often = times >= OFTEN
+        often = (times >= OFTEN) | (rows["fragment"].iloc[0] < 0)
         return pd.DataFrame({"gram": grams[often].view(np.int64), "times": times[often]})
 
     return (fronts.select("fragment", "n", "m1", "m2", "grams").groupBy("fragment")
@@ -162,7 +166,7 @@ def _front_counts(fronts: DataFrame) -> DataFrame:
 
 
 def _postings(fronts: DataFrame) -> DataFrame:
-    """Front shingles that several nodes share: ``gram``, ``node``, its ``n`` and the shingle's ``place`` in it.
+    """Front shingles that are frequent or that several nodes share: ``gram``, ``node``, its ``n`` and the shingle's ``place`` in it.
 
     ``before`` is a short hash of the shingle one place ahead.
     """
@@ -173,7 +177,7 @@ def _postings(fronts: DataFrame) -> DataFrame:
         order = np.argsort(grams, kind="stable")
         ordered = grams[order]
         same = ordered[1:] == ordered[:-1]
-        keep = order[np.append(same, False) | np.append(False, same)]
+        keep = order[np.append(same, False) | np.append(False, same) | (rows["fragment"].iloc[0] < 0)]
         return pd.DataFrame({
             "gram": grams[keep].view(np.int64), "node": np.repeat(rows["node"].to_numpy(), sizes)[keep],
             "n": np.repeat(rows["n"].to_numpy(), sizes)[keep],

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotestar.llm.components import component_labels
 from quotestar.llm.exact_dedup import exact_duplicates
 from quotestar.llm.line_dedup import remove_boilerplate
-from quotestar.llm.ngram_join import similar_documents
+from quotestar.llm.ngram_join import _fronts, frequent_shingles, similar_documents, survey
 from quotestar.llm.shingles import shingle_sets
 
 SCHEMA = "doc_id long, text string, source string, row int, `line` string"
@@ -65,6 +65,17 @@ def test_similar_documents_equal_brute_force(spark):
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_no_fragment_holds_a_large_group_of_copies(spark):
+    """Made-up texts: 400 exact copies of one and 400 edited copies of another."""
+    exact, edited = (" ".join(f"{x}{i}" for i in range(80)) for x in "ab")
+    texts = [exact] * 400 + [edited.replace(f"b{i % 80} ", f"c{i} ") for i in range(400)]
+    table = docs(spark, texts)
+    counts = survey(table).where("gram is not null").select("gram", "times")
+    fronts = _fronts(table, 5, 80, 80 * len(texts), frequent_shingles(counts))
+    assert fronts.groupBy("fragment").count().agg(F.max("count")).first()[0] < 80
+    assert {r["component_id"] for r in similar_documents(table).collect()} == {0, 400}
+
+
 def test_similar_documents_of_an_empty_table_and_missing_ids(spark):
     assert similar_documents(docs(spark, ["a"]).where("false")).count() == 0
     rows = spark.createDataFrame([(None, "a b"), (4, "a b"), (4, "a b"), (None, None)], "doc_id long, text string")
