@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Distinct sites from which a line counts as boilerplate.
-MIN_SITES = 10
+# Distinct sites from which a line counts as boilerplate. Where one site holds much
+# of the table, a line in 15 documents may be on few more sites than this.
+MIN_SITES = 5
 # log2 of a sketch's registers, and the relative error within which its estimate
 # is not trusted: five standard errors of 1.04 / sqrt(4096).
 SKETCH_SIZE, DOUBT = 12, 0.08

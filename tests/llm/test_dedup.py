@@ -117,3 +117,16 @@ def test_boilerplate_leaves_all_but_the_first_document(spark):
     assert {r["text"] for r in remove_boilerplate(table, min_sites=8).collect()} == set(texts)
     left = remove_boilerplate(table, min_sites=7, drop_emptied=True)
     assert sorted(r["doc_id"] for r in left.collect()) == [0, 1, 2, 3, 4, 5, 6, 8, 9] and left.columns == table.columns
+
+
+def test_boilerplate_is_found_where_one_site_holds_a_third_of_the_documents(spark):
+    """Made-up passages, each in 15 random documents."""
+    rng = random.Random(4)
+    texts = [[f"own line {i}"] for i in range(600)]
+    for passage in range(40):
+        for i in rng.sample(range(600), 15):
+            texts[i].append(f"passage {passage} that many sites carry")
+    rows = [(i, "\n".join(t), "large" if rng.random() < 1 / 3 else f"site{rng.randrange(19)}") for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = [x for r in remove_boilerplate(table).collect() for x in r["text"].split("\n")]
+    assert len(left) == 640 and len(set(left)) == 640
