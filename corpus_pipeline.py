@@ -34,9 +34,18 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies, that with the smallest id.
+
+    Rows have keys of their own here, as ids may be missing or repeated.
+    """
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
+    groups = similar_documents(rows.select(F.col("row_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = (groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id")
+            .agg(F.min(order)["row_key"].alias("row_key")))
+    copies = groups.join(kept, "row_key", "left_anti").select("row_key")
+    return rows.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

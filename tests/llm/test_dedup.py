@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_copies
 from quotestar.llm.components import component_labels
 from quotestar.llm.exact_dedup import exact_duplicates
 from quotestar.llm.line_dedup import remove_boilerplate
@@ -130,3 +131,12 @@ def test_boilerplate_is_found_where_one_site_holds_a_third_of_the_documents(spar
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
     left = [x for r in remove_boilerplate(table).collect() for x in r["text"].split("\n")]
     assert len(left) == 640 and len(set(left)) == 640
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    """Also of rows repeated whole, without an id, or with the id of another text."""
+    rows = [(5, "a b c"), (5, "a b c"), (None, "A b c"), (None, "d e"), (None, "d e"), (3, "x y"), (3, "A B C"),
+            (2, "x y"), (7, None), (8, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted(map(tuple, drop_near_copies(spark, table, "").collect()), key=str)
+    assert got == sorted([(3, "A B C"), (None, "d e"), (2, "x y"), (7, None), (8, "")], key=str)
