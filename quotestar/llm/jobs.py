@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotestar.llm.alignment import align_tokens, with_link_support
 from quotestar.llm.chat import render_conversations
 from quotestar.llm.exact_dedup import exact_duplicates
 from quotestar.llm.language_id import predict_languages, train_language_model
@@ -17,9 +18,11 @@ from quotestar.llm.line_dedup import remove_boilerplate
 from quotestar.llm.mixing import mix_sources
 from quotestar.llm.ngram_join import similar_documents
 from quotestar.llm.packing import pack_documents
+from quotestar.llm.passages import remove_repeated_passages
 from quotestar.llm.personal_data import FIXED_KINDS, find_personal_data
 from quotestar.llm.toxicity import score_toxicity, train_toxicity_model
 from quotestar.llm.vector_search import exact_top_k
+from quotestar.llm.whitening import in_steps, whiten
 from quotestar.sources.tables import read_table
 
 
@@ -39,10 +42,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def _finite() -> Column:
+    return F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best inner products of every twentieth embedding, in units of 1/64 per component."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    rows = read_table(spark, folder, "embeddings").where(finite)
+    rows = read_table(spark, folder, "embeddings").where(_finite())
     vectors = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
     return exact_top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
 
@@ -94,3 +100,23 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     model = train_toxicity_model(docs, labels.where(~held_out()))
     return score_toxicity(docs.select("doc_id", "text", held_out().alias("held_out")), model).drop("text")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, with a digest of their groups."""
+    aligned = align_tokens(read_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return with_link_support(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one holds, as a digest."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened principal components of every finite embedding, in steps of 1/64."""
+    rows = read_table(spark, folder, "embeddings").where(_finite())
+    return whiten(rows.select("vec_id", in_steps(F.col("embedding")).alias("vector")))

@@ -14,10 +14,12 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ END_ID = 1
 # Tokens a task gathers before it packs them (about 1,000 sequences).
 WINDOW_TOKENS = 2_000_000
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# The same vocabulary for a slower tokenizer that takes texts of any shape.
+ANY_TEXT = "byte_bpe_50k.json"
 # Strings that are one token wherever they stand in a text.
 SPECIAL = {"<|endoftext|>": 50256}
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,6 +51,24 @@ def encoder(folder: str | None = None) -> tiktoken.Encoding:
     return _ENCODERS[path]
 
 
+@cache
+def _slow_encoder(folder: str, special: bool) -> tokenizers.Tokenizer:
+    found = tokenizers.Tokenizer.from_file(os.path.join(folder, ANY_TEXT))
+    found.encode_special_tokens = not special
+    return found
+
+
+def plain_ids(text: str, folder: str | None = None, special: bool = False) -> list[int]:
+    """Token ids of ``text``; with ``special``, strings of ``SPECIAL`` are single tokens.
+
+    The fast tokenizer gives up on runs of about a million spaces; the slower one takes those texts.
+    """
+    try:
+        return encoder(folder).encode(text, allowed_special="all" if special else set(), disallowed_special=())
+    except ValueError:
+        return _slow_encoder(folder or os.environ["TOKENIZER_DIR"], special).encode(text, add_special_tokens=False).ids
+
+
 def place(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS,
           quadratic: float = QUADRATIC) -> list[tuple[int, int, int, int, int]]:
     """Place pieces of at most ``capacity`` tokens; gives (piece, start, length, sequence, offset)."""
@@ -101,12 +123,11 @@ def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None, capacit
     rows; further columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(tokenizer_folder)
         sequence = TaskContext.get().partitionId() << 33
         window, size = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = tokens.encode(text.as_py() or "", allowed_special="all")
+                own = plain_ids(text.as_py() or "", tokenizer_folder, special=True)
                 ids = np.append(np.asarray(own, "<u4"), np.uint32(END_ID))
                 window.append((doc_id, ids))
                 size += len(ids)

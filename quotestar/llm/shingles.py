@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
+_SPACED = bytes(0x20 if b in SPACES else b for b in range(256))
 _FOLD = bytes(0x20 if b in SPACES else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -46,10 +47,10 @@ def _word_hashes(joined: bytes) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.add.reduceat(_BYTE[letters] * powers[place], firsts) + lengths.astype(np.uint64)), starts
 
 
-def _slices(texts: Sequence[str | None]) -> Iterator[list[bytes]]:
+def _slices(texts: Sequence[str | None], table: bytes = _FOLD) -> Iterator[list[bytes]]:
     part, size = [], 0
     for text in texts:
-        data = (text or "").encode("utf-8", "surrogatepass").translate(_FOLD)
+        data = (text or "").encode("utf-8", "surrogatepass").translate(table)
         if part and size + len(data) > SLICE_BYTES:
             yield part
             part, size = [], 0
@@ -59,6 +60,15 @@ def _slices(texts: Sequence[str | None]) -> Iterator[list[bytes]]:
         yield part
 
 
+def hashed_words(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+    """The hashes of each text's words in order, upper and lower case kept apart."""
+    for part in _slices(texts, _SPACED):
+        words, starts = _word_hashes(b" ".join(part))
+        bounds = np.searchsorted(starts, np.cumsum([0] + [len(x) + 1 for x in part]))
+        for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            yield words[first:last]
+
+
 def shingle_sets(texts: Sequence[str | None], width: int = 5) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, in the order given."""
     for part in _slices(texts):
