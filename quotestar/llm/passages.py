@@ -28,6 +28,9 @@ ANCHOR = 12
 _BASE = 0x9E3779B97F4A7C15
 # Stands for a missing doc_id, which comes after all others.
 LAST = 2**63 - 1
+# What a document's path is read again for: to show other documents the whole path or
+# its edges, or to find them in earlier documents.
+PATH_GIVEN, PATH_TAKEN, EDGES_GIVEN, EDGES_TAKEN = 1, 2, 4, 8
 # Rows a task gives at a time.
 BATCH_ROWS = 50_000
 
@@ -69,9 +72,8 @@ def paths(words: np.ndarray, width: int = WIDTH, anchor: int = ANCHOR) -> tuple[
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``doc`` gives the order of documents; ``edition`` tells texts under one id apart."""
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"),
-                       F.hash("text").alias("edition"), "doc_id", "text")
+    """``doc`` gives the order of documents. Every use of the texts by document shares one shuffle of these columns."""
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), "text")
 
 
 def _document_paths(docs: DataFrame, width: int, anchor: int) -> DataFrame:
@@ -83,55 +85,62 @@ def _document_paths(docs: DataFrame, width: int, anchor: int) -> DataFrame:
                 anchors, hashes = (np.concatenate(x).view(np.int64) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(hashes), pa.array(docs_)],
                                                  ["anchor", "path", "doc"])
-    return _numbered(docs).select("doc", "text").mapInArrow(run, "anchor long, path long, doc long")
+    return _numbered(docs).mapInArrow(run, "anchor long, path long, doc long")
 
 
 def _shared_paths(found: DataFrame) -> DataFrame:
-    """Per document the paths that it shares (``whole``) and those with edges to look at (``opened``).
+    """Per document the ``paths`` to read again and what for (``uses``).
 
     Of documents that share a path, the first one stands for all when edges are looked at.
     """
+    anchors = (found.groupBy("anchor").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
+               .where("least < most").select("anchor"))
+    found = stored(found.join(anchors, "anchor"), "shared-paths")
     groups = found.groupBy("anchor", "path").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     branches = (groups.groupBy("anchor").agg(F.min("first").alias("least"), F.max("first").alias("most"))
-                .where("least < most").select("anchor", F.lit(True).alias("branch")))
-    telling = groups.join(branches, "anchor", "left").where("first < last or branch")
-    return (found.join(telling, ["anchor", "path"]).groupBy("doc").agg(
-        F.collect_set(F.when(F.col("first") < F.col("last"), F.col("path"))).alias("whole"),
-        F.collect_set(F.when(F.col("branch") & (F.col("doc") == F.col("first")), F.col("path"))).alias("opened")))
-
-
-def _read_again(docs: DataFrame, shared: DataFrame, width: int, anchor: int) -> DataFrame:
-    """A digest of the words of every shared path and of every edge of opened ones, with its place."""
-    names = ["digest", "doc", "edition", "start", "words"]
-
-    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = [pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+                .where("least < most"))
+    is_first = F.col("doc") == F.col("first")
+    uses = [F.when(test, use).otherwise(0) for test, use in [
+        (is_first & (F.col("first") < F.col("last")), PATH_GIVEN), (~is_first, PATH_TAKEN),
+        (is_first & (F.col("first") < F.col("most")), EDGES_GIVEN),
+        (is_first & (F.col("first") > F.col("least")), EDGES_TAKEN)]]
+    return (found.join(groups.join(branches, "anchor", "left"), ["anchor", "path"])
+            .select("doc", "path", sum(uses[1:], uses[0]).alias("use")).where("use > 0")
+            .groupBy("doc").agg(F.collect_list("path").alias("paths"), F.collect_list("use").alias("uses")))
+
+
+def _read_again(docs: DataFrame, shared: DataFrame, path_use: int, edge_use: int, width: int, anchor: int) -> DataFrame:
+    """A digest of the words of every path and of every edge with these uses, and its place."""
+    names = ["digest", "check", "doc", "edition", "start", "words"]
+
+    def batch_of(digests: list[bytes], places: list[tuple]) -> pa.RecordBatch:
+        halves = np.frombuffer(b"".join(digests), [("digest", "<i8"), ("check", "<i4")])
+        rest = [pa.array(c, t) for c, t in zip(zip(*places), [pa.int64(), pa.int32(), pa.int32(), pa.int32()])]
+        return pa.RecordBatch.from_arrays([pa.array(halves[name].copy()) for name in names[:2]] + rest, names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
+        digests, places = [], []
         for batch in batches:
-            doc, edition, texts, whole, opened = (column.to_pylist() for column in batch.columns)
+            doc, edition, texts, asked, uses = (column.to_pylist() for column in batch.columns)
             for i, hashed in enumerate(hashed_words(texts)):
                 _, hashes, starts, counts = paths(hashed, width, anchor)
-                hashes = hashes.view(np.int64)
+                own, kinds = hashes.view(np.int64), np.array(uses[i])
+                whole, opened = (np.isin(own, np.array(asked[i])[kinds & use > 0]) for use in (path_use, edge_use))
+                spans = [(s, n + width - 1) for s, n in zip(starts[whole].tolist(), counts[whole].tolist())]
+                spans += [(s + k, width) for s, n in zip(starts[opened].tolist(), counts[opened].tolist())
+                          for k in range(n)]
                 words = (texts[i] or "").encode("utf-8", "surrogatepass").split()
-                ends = np.cumsum([len(w) + 1 for w in words]).tolist()
-                text, ends = b" ".join(words), [0, *ends]
-                shared_paths, open_paths = np.isin(hashes, whole[i]), np.isin(hashes, opened[i])
-                places = [(s, n + width - 1) for s, n in zip(starts[shared_paths].tolist(), counts[shared_paths].tolist())]
-                places += [(s + k, width) for s, n in zip(starts[open_paths].tolist(), counts[open_paths].tolist())
-                           for k in range(n)]
-                rows += [(blake2b(text[ends[s]:ends[s + n] - 1], digest_size=12).digest(), doc[i], edition[i], s, n)
-                         for s, n in places]
-                if len(rows) >= BATCH_ROWS:
-                    yield batch_of(rows)
-                    rows = []
-        if rows:
-            yield batch_of(rows)
-
-    return (_numbered(docs).join(shared, "doc").select("doc", "edition", "text", "whole", "opened")
-            .mapInArrow(run, "digest binary, doc long, edition int, start int, words int"))
+                text, ends = b" ".join(words), [0, *np.cumsum([len(w) + 1 for w in words]).tolist()]
+                digests += [blake2b(text[ends[s]:ends[s + n] - 1], digest_size=12).digest() for s, n in spans]
+                places += [(doc[i], edition[i], s, n) for s, n in spans]
+                if len(places) >= BATCH_ROWS:
+                    yield batch_of(digests, places)
+                    digests, places = [], []
+        if places:
+            yield batch_of(digests, places)
+
+    return (_numbered(docs).join(shared.hint("merge"), "doc").select("doc", F.hash("text").alias("edition"), "text", "paths", "uses")
+            .mapInArrow(run, "digest long, check int, doc long, edition int, start int, words int"))
 
 
 def repeated_passages(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> DataFrame:
@@ -140,11 +149,11 @@ def repeated_passages(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR)
     ``doc``, ``edition`` (a hash of its text), ``start`` and ``words`` (in words)
     and ``source``, the first document with the stretch. Stretches may overlap.
     """
-    found = stored(_document_paths(docs, width, anchor), "paths")
-    places = stored(_read_again(docs, _shared_paths(found), width, anchor), "passages")
-    sources = (places.groupBy("digest").agg(F.min("doc").alias("source"), F.max("doc").alias("last"))
-               .where("source < last").drop("last"))
-    return places.join(sources, "digest").where("doc > source").drop("digest")
+    shared = stored(_shared_paths(stored(_document_paths(docs, width, anchor), "paths")), "asked-paths")
+    given = _read_again(docs, shared, PATH_GIVEN, EDGES_GIVEN, width, anchor)
+    taken = _read_again(docs, shared, PATH_TAKEN, EDGES_TAKEN, width, anchor)
+    sources = given.groupBy("digest", "check").agg(F.min("doc").alias("source"))
+    return taken.join(sources, ["digest", "check"]).where("doc > source").drop("digest", "check")
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> DataFrame:
@@ -158,25 +167,27 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, anchor: int =
     A missing text is empty. Rows without doc_id come after all others and, like
     rows that share one id, take nothing from each other. Further columns are ignored.
     """
-    cuts = repeated_passages(docs, width, anchor).groupBy("doc", "edition").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("words").alias("lengths"))
+    cuts = repeated_passages(docs, width, anchor).groupBy("doc").agg(
+        *[F.collect_list(name).alias(name) for name in ("edition", "start", "words")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, texts = [], [], []
-            for text, starts, lengths in zip(*(column.to_pylist() for column in batch.columns[1:])):
+            for text, own, editions, starts, lengths in zip(*(column.to_pylist() for column in batch.columns[1:])):
                 words = (text or "").encode("utf-8", "surrogatepass").split()
                 counts.append(len(words))
                 if starts:
-                    begins = np.array(starts)
+                    mine = np.array(editions) == own
+                    begins = np.array(starts)[mine]
                     changes = np.bincount(begins, minlength=len(words) + 1) - np.bincount(
-                        begins + np.array(lengths), minlength=len(words) + 1)
+                        begins + np.array(lengths)[mine], minlength=len(words) + 1)
                     words = [words[k] for k in np.flatnonzero(np.cumsum(changes[:-1]) == 0)]
                 removed.append(counts[-1] - len(words))
                 texts.append(b" ".join(words).decode("utf-8", "surrogatepass"))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(
                 removed, pa.int64()), pa.array(texts, pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
-    return (_numbered(docs).join(cuts, ["doc", "edition"], "left")
-            .select(F.col("doc_id").cast("long"), "text", "starts", "lengths")
+    return (_numbered(docs).join(cuts.hint("merge"), "doc", "left")
+            .select(F.when(F.col("doc") != LAST, F.col("doc")).alias("doc_id"), "text", F.hash("text").alias("own"),
+                    "edition", "start", "words")
             .mapInArrow(run, "doc_id long, n_words long, n_removed long, text string"))
