@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotestar.llm.storage import stored
+
 # Turns per block. Running values are computed within blocks and carried over
 # by one row per block, so a very long conversation is spread over many tasks.
 BLOCK_TURNS = 1024
@@ -67,22 +69,27 @@ def maximal_conversations(prefixes: DataFrame) -> DataFrame:
             .select("conv_id", F.col("position").alias("n_turns"), "n_copies"))
 
 
-def render_conversations(turns: DataFrame) -> DataFrame:
+def _plain(text: Column) -> Column:
+    """``text`` with a backslash wherever it could be read as a marker."""
+    return F.regexp_replace(text, r"<([|\\])", r"<\\$1")
+
+
+def render_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Render every maximal conversation of ``turns`` (conv_id, turn, role, text).
 
     Returns ``conv_id``, ``part`` (from 0), ``n_turns`` and ``n_copies`` of the
     conversation, and ``text``: each turn as ``<|im_start|>role``, a line
-    break, the text and ``<|im_end|>``. A conversation of over ``PART_TURNS``
+    break, the text and ``<|im_end|>``. A conversation of over ``part_turns``
     turns continues in further parts, whose texts join to the whole. A
-    backslash is put after ``<`` where a text holds ``<|`` or ``<\\``, so texts
-    cannot forge a marker. A missing role reads ``unknown``, a missing text is
+    backslash is put after ``<`` where a role or text holds ``<|`` or ``<\\``, and
+    a role's line breaks become spaces, so neither can forge a marker. A missing role reads ``unknown``, a missing text is
     empty, and rows without conv_id are left out.
     """
-    prefixes = turn_prefixes(turns)
-    body = F.regexp_replace(F.coalesce("text", F.lit("")), r"<([|\\])", r"<\\$1")
-    piece = F.concat(F.lit("<|im_start|>"), F.coalesce("role", F.lit("unknown")), F.lit("\n"), body,
+    prefixes = stored(turn_prefixes(turns), "prefixes")
+    role = F.translate(_plain(F.coalesce("role", F.lit("unknown"))), "\r\n", "  ")
+    piece = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), _plain(F.coalesce("text", F.lit(""))),
                      F.lit("<|im_end|>\n"))
-    pieces = prefixes.select("conv_id", "position", F.floor((F.col("position") - 1) / PART_TURNS).alias("part"),
+    pieces = prefixes.select("conv_id", "position", F.floor((F.col("position") - 1) / part_turns).alias("part"),
                              piece.alias("piece"))
     return (pieces.join(maximal_conversations(prefixes), "conv_id")
             .groupBy("conv_id", "part", "n_turns", "n_copies")

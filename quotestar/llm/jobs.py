@@ -27,8 +27,8 @@ from quotestar.sources.tables import read_table
 
 
 def held_out() -> Column:
-    """True for about a fifth of the documents, which classifiers never learn from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    """True for about a fifth of the documents and those without an id, which classifiers never learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
 
 
 def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,7 +96,7 @@ def train_language_model(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) ->
         weights /= temperature(scores, np.array([label for _, _, label in held], np.int64))
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary())], ["weights"])
 
-    share = F.create_map(*[F.lit(x) for k in languages for x in (k, int(min(1.0, sample / sizes[k]) * 2**20))])
+    share = F.create_map(*[F.lit(x) for k in languages for x in (k, max(1, int(min(1.0, sample / sizes[k]) * 2**20)))])
     picked = known.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**20)) < share[F.col("lang")])
     row = picked.select("text", "lang").repartition(1).mapInArrow(fit, "weights binary").collect()[0]
     weights = np.frombuffer(row["weights"]).reshape(BUCKETS + 1, len(languages))

@@ -19,13 +19,18 @@ MIN_SITES = 5
 SKETCH_SIZE, DOUBT = 12, 0.08
 
 
+def _bare(line: Column) -> Column:
+    """``line`` without white space around it, such as the carriage return of some line ends."""
+    return F.btrim(line, F.lit(" \t\r\x0b\x0c"))
+
+
 def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_bare(line))
 
 
 def line_sites(docs: DataFrame, site: str = "source") -> DataFrame:
     """``line`` (hash), ``site`` and ``doc_id`` of every non-blank line of ``docs``."""
-    lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
+    lines = F.filter(F.split("text", "\n"), lambda x: _bare(x) != "")
     return docs.select(F.explode(F.transform(lines, _line_hash)).alias("line"), F.col(site).alias("site"), "doc_id")
 
 
@@ -45,7 +50,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
                        drop_emptied: bool = False) -> DataFrame:
     """``docs`` with the boilerplate lines of other documents cut out of ``text``.
 
-    Lines end at line breaks and are compared without surrounding spaces; blank
+    Lines end at line breaks and are compared without white space around them; blank
     lines stay. All columns are kept and all rows, except with
     ``drop_emptied`` those that lose their last non-blank line. Rows without a
     site, doc_id or text take part as far as they can: a missing site counts
@@ -61,5 +66,5 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     text = F.when(F.col("cut").isNull(), F.col("doc.text")).otherwise(F.array_join(left, "\n"))
     rows = rows.select(F.col("doc").withField("text", text).alias("doc"), "cut")
     if drop_emptied:
-        rows = rows.where(F.col("cut").isNull() | (F.trim(F.regexp_replace("doc.text", "\n", "")) != ""))
+        rows = rows.where(F.col("cut").isNull() | (_bare(F.regexp_replace("doc.text", "\n", "")) != ""))
     return rows.select("doc.*")

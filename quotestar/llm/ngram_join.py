@@ -106,6 +106,14 @@ def frequent_shingles(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return grams[order], np.array([r["times"] for r in top], np.int64)[order]
 
 
+def fragment_of(grams: np.ndarray, bits: int) -> np.ndarray:
+    """Which of 2**bits fragments each shingle lies in.
+
+    Shingles are mixed once more, as the front of a set holds its least hashes.
+    """
+    return (mix(grams) >> np.uint64(64 - bits)).astype(np.int64)
+
+
 def _fronts(docs: DataFrame, width: int, percent: int, total: int,
             frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """The front shingles of every set, cut into fragments of the hash range.
@@ -135,8 +143,8 @@ def _fronts(docs: DataFrame, width: int, percent: int, total: int,
                 rarest = np.argsort(often, kind="stable")[:n + (-n * percent // 100) + 1]
                 front = grams[rarest]
                 places = np.arange(len(front), dtype=np.uint32)
-                befores = np.roll(front, 1).astype(np.uint32)
-                fragments = np.where(often[rarest] > 0, -1 - m1 % 2**bits, (front >> np.uint64(64 - bits)).astype(np.int64))
+                befores = np.roll(front, 1)
+                fragments = np.where(often[rarest] > 0, -1 - m1 % 2**bits, fragment_of(front, bits))
                 order = np.lexsort((front, fragments))
                 front, places, befores, fragments = front[order], places[order], befores[order], fragments[order]
                 edges = np.flatnonzero(np.diff(fragments, prepend=fragments[0] - 1, append=fragments[-1] + 1)).tolist()
@@ -168,7 +176,7 @@ def _front_counts(fronts: DataFrame) -> DataFrame:
 def _postings(fronts: DataFrame) -> DataFrame:
     """Front shingles that are frequent or that several nodes share: ``gram``, ``node``, its ``n`` and the shingle's ``place`` in it.
 
-    ``before`` is a short hash of the shingle one place ahead.
+    ``before`` is the shingle one place ahead.
     """
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node").drop_duplicates(["n", "m1", "m2"])
@@ -182,9 +190,9 @@ def _postings(fronts: DataFrame) -> DataFrame:
             "gram": grams[keep].view(np.int64), "node": np.repeat(rows["node"].to_numpy(), sizes)[keep],
             "n": np.repeat(rows["n"].to_numpy(), sizes)[keep],
             "place": np.frombuffer(b"".join(rows["places"]), np.uint32)[keep].astype(np.int64),
-            "before": np.frombuffer(b"".join(rows["befores"]), np.int32)[keep]})
+            "before": np.frombuffer(b"".join(rows["befores"]), np.int64)[keep]})
 
-    return fronts.groupBy("fragment").applyInPandas(shared, "gram long, node long, n long, place long, before int")
+    return fronts.groupBy("fragment").applyInPandas(shared, "gram long, node long, n long, place long, before long")
 
 
 def _may_link(percent: int) -> Column:

@@ -14,7 +14,9 @@ signature, and only counts of signatures leave the cluster.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -104,10 +106,16 @@ def signature(text: str, start: int, end: int, kind: str) -> str:
 
 def _all_spans(text: str) -> list[dict]:
     fixed = fixed_spans(text)
+    starts, ends = [a for a, _, _ in fixed], list(accumulate((b for _, b, _ in fixed), max))
+
+    def overlaps(start: int, end: int) -> bool:
+        earlier = bisect_left(starts, end)  # fixed spans that start before the end
+        return earlier > 0 and ends[earlier - 1] > start
+
     spans = [{"kind": k, "start": a, "end": b, "signature": None} for a, b, k in fixed]
     for kind, pattern in CANDIDATES.items():
         spans += [{"kind": kind, "start": m.start(), "end": m.end(), "signature": signature(text, *m.span(), kind)}
-                  for m in pattern.finditer(text) if not any(a < m.end() and m.start() < b for a, b, _ in fixed)]
+                  for m in pattern.finditer(text) if not overlaps(*m.span())]
     return sorted(spans, key=lambda s: s["start"])
 
 

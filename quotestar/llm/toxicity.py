@@ -88,7 +88,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPL
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
     picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**20)) < share[F.col("toxic")]).select("doc_id", "toxic")
 
-    counts = class_frequencies(docs.join(known, "doc_id").select("text", F.col("toxic").cast("int")))
+    counts = class_frequencies(docs.join(known.hint("merge"), "doc_id").select("text", F.col("toxic").cast("int")))
     size = np.maximum(1, counts[:, BUCKETS])
     seen = counts[:, :BUCKETS] + PRIOR * (size / size.sum())[:, None]
     ratio = np.log((seen[1] / size[1]) / (seen[0] / size[0])) * SCALE

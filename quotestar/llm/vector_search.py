@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotestar.llm.storage import stored
+
 LEAF_ROWS = 256
 SHARD_ROWS = 16_384
 # Queries that meet a shard in one task.
@@ -132,7 +134,7 @@ def exact_top_k(vectors: DataFrame, is_query, k: int = 20, shard_rows: int = SHA
     shards = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shard_count))
     queries = shards.where(is_query).withColumn(
         "block", F.pmod(F.xxhash64(F.lit(1), "vec_id"), shard_count * shard_rows / BLOCK_QUERIES + 1).cast("int"))
-    home = _best(_meet(shards, queries.withColumn("least", F.lit(None).cast("long")), k), k)
+    home = stored(_best(_meet(shards, queries.withColumn("least", F.lit(None).cast("long")), k), k), "home-hits")
     bound = home.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
     others = (queries.withColumnRenamed("shard", "home").join(bound, "vec_id", "left")
               .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), shard_count.cast("long") - 1)))

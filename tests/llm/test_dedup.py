@@ -14,7 +14,7 @@ from corpus_pipeline import drop_near_copies
 from quotestar.llm.components import component_labels
 from quotestar.llm.exact_dedup import exact_duplicates
 from quotestar.llm.line_dedup import remove_boilerplate
-from quotestar.llm.ngram_join import _fronts, frequent_shingles, similar_documents, survey
+from quotestar.llm.ngram_join import _fronts, fragment_of, frequent_shingles, similar_documents, survey
 from quotestar.llm.shingles import shingle_sets
 
 SCHEMA = "doc_id long, text string, source string, row int, `line` string"
@@ -77,6 +77,13 @@ def test_no_fragment_holds_a_large_group_of_copies(spark):
     assert {r["component_id"] for r in similar_documents(table).collect()} == {0, 400}
 
 
+def test_fragments_are_even_although_fronts_hold_the_least_hashes():
+    rng = np.random.default_rng(6)
+    fronts = np.concatenate([np.sort(rng.integers(0, 2**64, 400, dtype=np.uint64))[:80] for _ in range(500)])
+    sizes = np.bincount(fragment_of(fronts, 6), minlength=64)
+    assert sizes.max() < 3 * np.median(sizes)
+
+
 def test_similar_documents_of_an_empty_table_and_missing_ids(spark):
     assert similar_documents(docs(spark, ["a"]).where("false")).count() == 0
     rows = spark.createDataFrame([(None, "a b"), (4, "a b"), (4, "a b"), (None, None)], "doc_id long, text string")
@@ -120,6 +127,13 @@ def test_boilerplate_leaves_all_but_the_first_document(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == [0, 1, 2, 3, 4, 5, 6, 8, 9] and left.columns == table.columns
 
 
+def test_lines_match_whatever_their_line_ends(spark):
+    """Made-up pages, half of them with carriage returns."""
+    table = docs(spark, [f"own {i}\n\tshared line{' ' * i}" + ("\r\n" if i % 2 else "\n") + "end" * i for i in range(7)])
+    got = remove_boilerplate(table, min_sites=7).collect()
+    assert ["shared" in r["text"] for r in sorted(got, key=lambda r: r["doc_id"])] == [True] + [False] * 6
+
+
 def test_boilerplate_is_found_where_one_site_holds_a_third_of_the_documents(spark):
     """Made-up passages, each in 15 random documents."""
     rng = random.Random(4)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import identify_language
 from quotestar.llm import jobs
 from quotestar.llm.language_id import predict_languages, train_language_model
 from quotestar.llm.personal_data import find_personal_data, fixed_spans, reliabilities
@@ -113,3 +115,16 @@ def test_announced_keys_are_found_and_odd_rows_pass(spark):
     assert [(s["kind"], s["start"], s["end"]) for s in got[3]] == [("key", 14, 54)]
     assert got[60] == [] and got[100] == [] and got[None] == []
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_logs_of_addresses_take_little_time(spark):
+    """A made-up log: many fixed spans next to many candidates."""
+    line = "10.0.0.1 key=Ab3dEf6hIj9kLm2nOp5q call 555-201-3344\n"
+    started = time.monotonic()
+    row = find_personal_data(spark.createDataFrame([(1, line * 20_000)], "doc_id long, text string")).first()
+    assert sum(s["kind"] == "ip" for s in row["spans"]) == 20_000 and time.monotonic() - started < 60
+
+
+def test_documents_stay_if_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert identify_language(spark, docs, "").count() == 2
