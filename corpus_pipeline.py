@@ -23,8 +23,11 @@ LEAST_CERTAINTY = 0.3
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents whose language can be told."""
-    found = predict_languages(docs, train_language_model(docs))
+    """Keep the documents whose language can be told; all of them if none is labelled with one."""
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs
+    found = predict_languages(docs, model)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_CERTAINTY)).select(*docs.columns)
 
 
