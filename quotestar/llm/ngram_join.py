@@ -80,7 +80,7 @@ def survey(docs: DataFrame, width: int = 5) -> DataFrame:
         found, size = {}, 0
         for batch in batches:
             marks, parities = [], []
-            for grams in shingle_sets(batch.column(2).to_pylist(), width):
+            for grams in shingle_sets((t.as_py() for t in batch.column(2)), width):
                 marks.append(_marks(grams))
                 parities.append(_parity(grams))
                 if marks[-1] not in found:
@@ -122,7 +122,7 @@ def _fronts(docs: DataFrame, width: int, percent: int, total: int,
     shingle, so those shingles are dealt by set instead, to fragments below 0.
     A task gives equal sets once, or again if a smaller node turns up.
     """
-    bits = max(6, math.ceil(math.log2(max(1, total / FRAGMENT_SHINGLES))))
+    bits = max(4, math.ceil(math.log2(max(1, total * (100 - percent) / 100 / FRAGMENT_SHINGLES))))
     known, times = np.append(frequent[0], np.uint64(0)), np.append(frequent[1], 0)
 
     def batch_of(out: list[tuple]) -> pa.RecordBatch:
@@ -133,7 +133,7 @@ def _fronts(docs: DataFrame, width: int, percent: int, total: int,
     def fronts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, least = [], {}
         for batch in batches:
-            for key, grams in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1).to_pylist(), width)):
+            for key, grams in zip(batch.column(0).to_pylist(), shingle_sets((t.as_py() for t in batch.column(1)), width)):
                 n, m1, m2 = marks = _marks(grams)
                 if n == 0 or least.get(marks, key + 1) <= key:
                     continue

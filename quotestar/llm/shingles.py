@@ -9,7 +9,7 @@ sequence, and a document without words has none. Shingles are represented by
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -47,7 +47,7 @@ def _word_hashes(joined: bytes) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.add.reduceat(_BYTE[letters] * powers[place], firsts) + lengths.astype(np.uint64)), starts
 
 
-def _slices(texts: Sequence[str | None], table: bytes = _FOLD) -> Iterator[list[bytes]]:
+def _slices(texts: Iterable[str | None], table: bytes = _FOLD) -> Iterator[list[bytes]]:
     part, size = [], 0
     for text in texts:
         data = (text or "").encode("utf-8", "surrogatepass").translate(table)
@@ -60,7 +60,7 @@ def _slices(texts: Sequence[str | None], table: bytes = _FOLD) -> Iterator[list[
         yield part
 
 
-def hashed_words(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+def hashed_words(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
     """The hashes of each text's words in order, upper and lower case kept apart."""
     for part in _slices(texts, _SPACED):
         words, starts = _word_hashes(b" ".join(part))
@@ -69,7 +69,7 @@ def hashed_words(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
             yield words[first:last]
 
 
-def shingle_sets(texts: Sequence[str | None], width: int = 5) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[str | None], width: int = 5) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, in the order given."""
     for part in _slices(texts):
         words, starts = _word_hashes(b" ".join(part))
