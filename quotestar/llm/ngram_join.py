@@ -122,7 +122,7 @@ def _fronts(docs: DataFrame, width: int, percent: int, total: int,
     shingle, so those shingles are dealt by set instead, to fragments below 0.
     A task gives equal sets once, or again if a smaller node turns up.
     """
-    bits = max(4, math.ceil(math.log2(max(1, total * (100 - percent) / 100 / FRAGMENT_SHINGLES))))
+    bits = max(6, math.ceil(math.log2(max(1, total * (100 - percent) / 100 / FRAGMENT_SHINGLES))))
     known, times = np.append(frequent[0], np.uint64(0)), np.append(frequent[1], 0)
 
     def batch_of(out: list[tuple]) -> pa.RecordBatch:
