@@ -242,10 +242,6 @@ def daily_load(wh: Warehouse, snapshot: DataFrame, mode: str = "replace") -> Dat
     """Land, stage and load one day's snapshot; return that day's fact rows.
 
     Coins new to the asset dimension are keyed in coin_id order (all share the
-    day as first-seen date), the day itself gets the next date key. Rows with an
-    empty coin_id name no coin and are left out.
+    day as first-seen date), the day itself gets the next date key.
     """
-    rows = freeze(snapshot.where("coin_id <> ''"))
-    wh.land(rows)
-    days = [r["snapshot_date"] for r in rows.select("snapshot_date").distinct().collect()]
-    return wh.load(wh.read_raw(days), mode=mode, variants="first")
+    return wh.load(snapshot, mode=mode, variants="first", land=True)

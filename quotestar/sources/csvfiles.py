@@ -1,20 +1,15 @@
 """Landed snapshot CSV files: tokenising, validation, type inference, typed rows,
 and writing and reading the raw zone.
 
-A landed file is one row of ``snapshot_files`` holding the whole text. Only the
-tokenising (quotes, doubled quotes, line breaks inside quoted fields) runs in
-Python, with the standard ``csv`` module over Arrow batches. Validation, type
-inference and typing are Spark expressions over the resulting arrays.
+A landed file is one row of ``snapshot_files`` holding the whole text. It is split
+into records and fields, validated and typed by Spark expressions.
 """
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
-import io
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,40 +29,39 @@ RANK_FIELD = 7
 DATE_FIELD = 8
 
 
-def _make_csv_records():
-    """Build the tokenising UDF; everything it needs is defined inside it, so it
-    pickles by value and workers need only the standard library."""
+# A field in quotes, which ends where a delimiter follows its closing quote; any other
+# field, in which quotes are ordinary text; and a record of such fields.
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n]|\z)'
+FIELD = rf"(?:{QUOTED_FIELD}|[^,\r\n]*+)"
+RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r\n|\r|\n|\z)"
 
-    def records(text):
-        if text is None:
-            return None
-        if text.startswith("\ufeff"):
-            text = text[1:]
-        csv.field_size_limit(2**31 - 1)
-        rows = []
-        try:
-            for row in csv.reader(io.StringIO(text, newline=""), strict=True):
-                rows.append(row)
-        except csv.Error:
-            rows.append([""])
-        return [[f if f != "" else None for f in r] for r in rows if r]
+# Text in which no field opens with a quote that it does not close.
+_SOUND = rf'(?:{QUOTED_FIELD}|(?!")[^,\r\n]*+)'
+WELL_FORMED = rf"^(?:{_SOUND}(?:,{_SOUND})*+(?:\r\n|\r|\n|\z))*+\z"
 
-    def tokenise(content: pd.Series) -> pd.Series:
-        return content.map(records)
 
-    return F.pandas_udf(tokenise, RECORDS_TYPE)
-
-
-_CSV_RECORDS = _make_csv_records()
+def without_mark(content: Column) -> Column:
+    """``content`` without a leading byte-order mark."""
+    return F.regexp_replace(content, "^\ufeff", "")
 
 
 def csv_records(content: Column) -> Column:
     """Split CSV text into records of fields; an empty field becomes null.
 
-    A leading byte-order mark is dropped and blank lines are skipped. Where text
-    stops being valid CSV (an unclosed quote), one record of a single null ends it.
+    A leading byte-order mark is dropped and blank lines are skipped. A quote that
+    opens no well-formed field is ordinary text, so it costs no record.
     """
-    return _CSV_RECORDS(content)
+    def value(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        quoted = field.startswith('"') & field.rlike(rf"^{QUOTED_FIELD}\z")
+        return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
+
+    def fields(record: Column) -> Column:
+        found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), F.lit(1))
+        return F.transform(found, value)
+
+    records = F.regexp_extract_all(without_mark(content), F.lit(RECORD), F.lit(1))
+    return F.transform(F.filter(records, lambda r: r != ""), fields)
 
 
 def is_integer(c: Column) -> Column:
@@ -100,8 +94,8 @@ def with_validation(files: DataFrame, content: str = "content") -> DataFrame:
     """Add ``_records`` (data records), ``data_rows`` and ``problem``.
 
     ``problem`` is 'header' if the header is not the nine stage columns in
-    order, else 'value' if a record does not have nine fields or a numeric,
-    rank or date field does not parse, else 'coin_id' if a coin_id is empty,
+    order, else 'value' if a record does not have nine fields, a quote is not
+    closed or a numeric, rank or date field does not parse, else 'coin_id' if a coin_id is empty,
     else null.
     """
     recs = csv_records(F.col(content))
@@ -115,7 +109,7 @@ def with_validation(files: DataFrame, content: str = "content") -> DataFrame:
     values_ok = F.forall("_records", _record_values_ok)
     coin_ok = F.forall("_records", lambda r: _field(r, 0).isNotNull())
     problem = (F.when(F.col("_all").isNull() | ~header_ok, F.lit("header"))
-               .when(~values_ok, F.lit("value"))
+               .when(~values_ok | ~without_mark(F.col(content)).rlike(WELL_FORMED), F.lit("value"))
                .when(~coin_ok, F.lit("coin_id")))
     return (df.withColumn("problem", problem)
             .withColumn("data_rows", F.coalesce(F.size("_records"), F.lit(0)).cast("long"))

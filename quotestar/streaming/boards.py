@@ -12,6 +12,8 @@ from quotestar.sources.tables import MARKET_QUOTES
 from quotestar.sources.writes import replace_dates
 from quotestar.streaming.common import read_sink, run_to_end, stream_table, touched, write_batch
 
+BOARD = ("snapshot_date date, position int, coin_id string, market_cap_usd double, price_usd double, "
+         "market_cap_rank long")
 BOARD_COLUMNS = ["snapshot_date", "position", "coin_id", "market_cap_usd", "price_usd", "market_cap_rank"]
 
 
@@ -54,4 +56,4 @@ def live_top_n_board(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
     """Each snapshot date's top 10, maintained while raw rows stream in."""
     root = fresh_dir(spark, "live-board")
     start_board(stream_table(spark, folder, MARKET_QUOTES), root, n)
-    return spark.read.parquet(f"{root}/board").select(*BOARD_COLUMNS)
+    return read_sink(spark, f"{root}/board", BOARD)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quotestar.functions.selection import arg_max
 from quotestar.plans.loads import kept_daily_rows
@@ -62,16 +61,15 @@ def incremental_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, f"{root}/warehouse")
     wh.seed(assets=read_table(spark, folder, ASSET_DIM), dates=read_table(spark, folder, DATE_DIM))
     start_ingest(stream_table(spark, folder, SNAPSHOT_FILES), root, wh)
-    return spark.read.parquet(f"{root}/current").select(*INGEST_COLUMNS)
+    return read_sink(spark, f"{root}/current", f"file_id long, {STAGE_SCHEMA.toDDL()}")
 
 
 def raw_zone_stream(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Stream the raw zone's CSV files (``dt=<date>`` folders) as they land."""
-    schema = T.StructType(csvfiles.STAGE_SCHEMA.fields + [T.StructField("dt", T.DateType())])
-    options = {k: v for k, v in csvfiles.CSV_READ_OPTIONS.items() if k != "mode"}
+    """The date ``dt`` of each CSV file of the raw zone, as files land, those without records included."""
     # A replaced file for a date may vanish before a replayed batch reads it.
-    return (spark.readStream.schema(schema).options(**options).option("ignoreMissingFiles", "true")
-            .csv(raw_root))
+    return (spark.readStream.format("binaryFile").option("pathGlobFilter", "*.csv").option("ignoreMissingFiles", "true")
+            .schema("path string, modificationTime timestamp, length long, content binary, dt date")
+            .load(raw_root).select("dt"))
 
 
 def start_raw_zone_ingest(spark: SparkSession, raw_root: str, warehouse: Warehouse, checkpoint: str):
@@ -87,7 +85,7 @@ def start_raw_zone_ingest(spark: SparkSession, raw_root: str, warehouse: Warehou
         if not days:
             return
         raw = csvfiles.read_snapshot_csv(spark, raw_root, dates=days)
-        warehouse.load(raw.where(F.col("coin_id").isNotNull()), mode="replace")
+        warehouse.load(raw.where(F.col("coin_id").isNotNull()), mode="replace", dates=days)
 
     return run_to_end(raw_zone_stream(spark, raw_root), handle, checkpoint)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotestar.functions.calendar import utc_date, utc_hour
@@ -17,6 +17,10 @@ from quotestar.streaming.common import (read_sink, run_to_end, stream_table, tou
 
 
 # -- hourly price windows ------------------------------------------------------
+WINDOWS = ("coin_id string, window_start timestamp, rows long, priced long, min_price double, max_price double, "
+           "avg_price double, batch_id long")
+
+
 def hourly_windows(stream: DataFrame) -> DataFrame:
     """Per coin and one-hour tumbling window of landing time: rows, priced rows and
     min, max and mean price. A row counts however late its file reaches the stream, so
@@ -39,7 +43,7 @@ def start_hourly_windows(stream: DataFrame, out: str, checkpoint: str):
 
 def latest_window_rows(spark: SparkSession, out: str) -> DataFrame:
     """Each window's latest emitted aggregate."""
-    rows = spark.read.parquet(out)
+    rows = read_sink(spark, out, WINDOWS)
     keep = ["coin_id", "window_start", "rows", "priced", "min_price", "max_price", "avg_price"]
     return arg_max(rows, ["coin_id", "window_start"], ["batch_id"], keep)
 
@@ -53,68 +57,59 @@ def hourly_price_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- price jump alerts ---------------------------------------------------------
 ORDER = ["landed_at", "source_file", "line_no"]
-JUMP_COLUMNS = ("coin_id string, source_file string, line_no int, landed_at timestamp, snapshot_date date, "
-                "prev_price double, price_usd double, change double, batch_id long")
+_PRICE = "source_file string, line_no int, landed_at timestamp, snapshot_date date, price_usd double"
+PRICES = f"coin_id string, {_PRICE}, day date, batch_id long"
+MOVES = f"coin_id string, {_PRICE}, prev_price double, day date"
+DAY_ENDS = "coin_id string, opening struct<{0}>, closing struct<{0}>, day date".format(
+    "landed_at timestamp, source_file string, line_no int, snapshot_date date, price_usd double")
 
 
-def start_price_jumps(stream: DataFrame, root: str, threshold: float = 0.1):
-    """Alert when a coin's price moves more than ``threshold`` from its previous
-    arrived observation.
+def start_price_jumps(stream: DataFrame, root: str):
+    """Keep each coin's price moves between successive arrived rows current.
 
-    State is the last observation per coin, one row per coin: every batch
-    writes the full state under its batch id, merged from the previous
-    batch's state and its own rows, and reads only the previous batch's
-    state. Rows inside a batch are lagged per (coin, landing hour), so a hot
-    coin is split over its hours.
+    Arrived prices are stored by landing day. After every batch the moves of the
+    days it touched are worked out anew, so a late file also corrects the moves
+    around its rows. Each coin's first and last price of every day are kept as well:
+    they give the moves from one day to the next (see ``price_jumps``).
     """
     spark = stream.sparkSession
-    state_path, alert_path = f"{root}/state", f"{root}/alerts"
-    keep = ["coin_id", *ORDER, "price_usd"]
-
-    def previous_state(batch_id: int) -> DataFrame | None:
-        if batch_id == 0:
-            return None
-        try:
-            states = spark.read.parquet(state_path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-        last = states.where(F.col("batch_id") == batch_id - 1)
-        if last.limit(1).count() == 0:
-            # Batch ids run consecutively; look further back only after a gap.
-            older = states.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-            if older is None:
-                return None
-            last = states.where(F.col("batch_id") == older)
-        return last.select(*keep)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("coin_id").isNotNull() & (F.col("price_usd") > 0)).select(
-            "coin_id", "source_file", "line_no", "landed_at", "snapshot_date", "price_usd")
-        rows = rows.withColumn("_hour", utc_hour("landed_at"))
-        lagged = lag_in_arrival_order(rows, "coin_id", ORDER, "price_usd", "_hour")
-        before = previous_state(batch_id)
-        if before is not None:
-            lagged = lagged.join(before.select("coin_id", F.col("price_usd").alias("_before")), "coin_id", "left")
-            lagged = lagged.withColumn("_prev", F.coalesce("_prev", "_before")).drop("_before")
-        alerts = lagged.where(F.col("_prev").isNotNull()).select(
-            "coin_id", "source_file", "line_no", "landed_at", "snapshot_date",
-            F.col("_prev").alias("prev_price"), "price_usd",
-            (F.col("price_usd") / F.col("_prev") - 1).alias("change")).where(
-            F.abs("change") > threshold)
-        write_batch(alerts, alert_path, batch_id)
-        latest = rows.select(*keep) if before is None else rows.select(*keep).unionByName(before)
-        write_batch(arg_max(latest, ["coin_id"], ORDER, keep), state_path, batch_id)
+            "coin_id", "source_file", "line_no", "landed_at", "snapshot_date", "price_usd",
+            utc_date("landed_at").alias("day"))
+        write_batch(rows, f"{root}/prices", batch_id, ("day",))
+        days = touched(rows, "day")
+        if not days:
+            return
+        stored = read_sink(spark, f"{root}/prices", PRICES).where(F.col("day").isin(days)).drop("batch_id")
+        keyed = stored.withColumns({"_key": F.struct("coin_id", "day"), "_hour": utc_hour("landed_at")})
+        moves = lag_in_arrival_order(keyed, "_key", ORDER, "price_usd", "_hour").where("_prev is not null")
+        replace_dates(moves.withColumnRenamed("_prev", "prev_price").drop("_key", "_hour"), f"{root}/moves", "day")
+        whole = F.struct(*ORDER, "snapshot_date", "price_usd")
+        replace_dates(stored.groupBy("coin_id", "day").agg(F.min(whole).alias("opening"), F.max(whole).alias("closing")),
+                      f"{root}/day_ends", "day")
 
     return run_to_end(stream, handle, f"{root}/checkpoint")
 
 
+def price_jumps(spark: SparkSession, root: str, threshold: float = 0.1) -> DataFrame:
+    """The moves of more than ``threshold`` among all rows that have arrived so far."""
+    by_day = Window.partitionBy("coin_id").orderBy("day")  # a row per coin and day
+    overnight = (read_sink(spark, f"{root}/day_ends", DAY_ENDS)
+                 .withColumn("prev_price", F.lag("closing.price_usd").over(by_day)).where("prev_price is not null")
+                 .select("coin_id", "opening.*", "prev_price"))
+    moves = read_sink(spark, f"{root}/moves", MOVES).drop("day").unionByName(overnight)
+    return moves.withColumn("change", F.col("price_usd") / F.col("prev_price") - 1).where(
+        F.abs("change") > threshold).select("coin_id", "source_file", "line_no", "landed_at", "snapshot_date",
+                                            "prev_price", "price_usd", "change")
+
+
 def price_jump_alerts(spark: SparkSession, folder: str, threshold: float = 0.1) -> DataFrame:
     """Streaming alerts of price moves above 10 percent between arrived observations."""
     root = fresh_dir(spark, "price-jumps")
-    start_price_jumps(stream_table(spark, folder, MARKET_QUOTES), root, threshold)
-    return read_sink(spark, f"{root}/alerts", JUMP_COLUMNS).drop("batch_id")
+    start_price_jumps(stream_table(spark, folder, MARKET_QUOTES), root)
+    return price_jumps(spark, root, threshold)
 
 
 # -- new coin alerts -----------------------------------------------------------
@@ -150,6 +145,9 @@ def new_coin_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- response health -----------------------------------------------------------
+HEALTH = ("hour timestamp, currency string, responses long, errors long, unusable long, empty long, objects long")
+
+
 def health_counts(checked: DataFrame) -> DataFrame:
     """Per fetch hour and currency: responses, errors, unusable, empty, objects."""
     c = checked.withColumn("hour", utc_hour("fetched_at"))
@@ -184,5 +182,4 @@ def response_health_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming health counts of the market endpoint per fetch hour and currency."""
     root = fresh_dir(spark, "response-health")
     start_response_health(stream_table(spark, folder, MARKET_RESPONSES), root)
-    return spark.read.parquet(f"{root}/counts").select(
-        "hour", "currency", "responses", "errors", "unusable", "empty", "objects")
+    return read_sink(spark, f"{root}/counts", HEALTH)

@@ -10,6 +10,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from quotestar.functions.selection import current_rows
 from quotestar.plans import file_jobs
@@ -187,3 +188,14 @@ def test_swapped_header_is_refused(spark, tmp_path):
     (tmp_path / "dt=2024-01-01" / "part.csv").write_text(",".join(names) + "\na,n,s,1,1,1,1,1,2024-01-01\n")
     with pytest.raises(Exception, match="header"):
         read_snapshot_csv(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("text, records", [
+    ('a,b\r\n1,"x"y\r\n2,z\r\n3,"open\r\n4,w', [["a", "b"], ["1", '"x"y'], ["2", "z"], ["3", '"open'], ["4", "w"]]),
+    ('﻿a,"b ""c"", d"\n\n"line\r\nbreak",\n,\n""', [["a", 'b "c", d'], ["line\r\nbreak", None], [None, None], [None]]),
+    ('5" tall, "no"\r" ",x', [['5" tall', ' "no"'], [" ", "x"]]), ("", []), (None, None)])
+def test_quotes_cost_no_record(spark, text, records):
+    """Made-up texts, some with quotes where none belong."""
+    found = spark.createDataFrame([(text,)], "content string").select(csvfiles.csv_records(F.col("content")))
+    assert found.first()[0] == records
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()

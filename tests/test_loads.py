@@ -161,7 +161,11 @@ def test_direction_model_reports_held_out_accuracy(spark, sf001):
 def test_clusters_cover_profiled_coins(spark, sf001):
     out = models.asset_return_clusters(spark, sf001)
     assert out.count() == out.select("coin_id").distinct().count() > 0
-    assert out.where(F.col("cluster").isNull()).count() == 0
+    # Coins with too few returns have a profile but no cluster.
+    least = out.where("cluster is not null").agg(F.min("returns")).first()[0]
+    assert out.where(F.col("cluster").isNull() != (F.col("returns") < least)).count() == 0
+    assert out.where(F.col("cluster").isNull() & F.col("silhouette").isNotNull()).count() == 0
+    out = out.where("cluster is not null")
     sil = {r.silhouette for r in out.collect()}
     assert len(sil) == 1 and (None in sil or -1.0 <= sil.pop() <= 1.0)
 

@@ -7,11 +7,13 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from quotestar.plans import raw_zone
 from quotestar.plans.file_jobs import raw_zone_daily_counts
 from quotestar.plans.payload_jobs import market_payload_scan
+from quotestar.schemas import STAGE_SCHEMA
 from quotestar.sources import payloads
 from quotestar.streaming import boards, ingest, monitors
 from quotestar.streaming.common import read_sink, stream_table
@@ -69,9 +71,7 @@ def test_price_jumps_across_batches(spark, odd, tmp_path):
     land_in_parts(spark, odd, "market_quotes", land, 3)
     root = str(tmp_path / "jumps")
     monitors.start_price_jumps(stream_table(spark, land, "market_quotes", max_files=1), root)
-    one = monitors.price_jump_alerts(spark, odd)
-    got = spark.read.parquet(f"{root}/alerts").drop("batch_id")
-    assert rows(got) == rows(one)
+    assert rows(monitors.price_jumps(spark, root)) == rows(monitors.price_jump_alerts(spark, odd))
 
 
 def test_new_coins_alerted_once_across_batches(spark, odd, tmp_path):
@@ -171,14 +171,54 @@ def test_price_jumps_resume_after_restart(spark, odd, tmp_path):
     monitors.start_price_jumps(stream_table(spark, str(land), "market_quotes"), root)
     pq.write_table(t.slice(half), str(land / "market_quotes_b.parquet"))
     monitors.start_price_jumps(stream_table(spark, str(land), "market_quotes"), root)
-    got = spark.read.parquet(f"{root}/alerts").drop("batch_id")
-    assert rows(got) == rows(monitors.price_jump_alerts(spark, odd))
-    assert spark.read.parquet(f"{root}/state").select("batch_id").distinct().count() == 2
+    assert rows(monitors.price_jumps(spark, root)) == rows(monitors.price_jump_alerts(spark, odd))
+    assert spark.read.parquet(f"{root}/prices").select("batch_id").distinct().count() == 2
+
+
+def test_late_rows_correct_earlier_price_jumps(spark, tmp_path):
+    """Made-up prices: a late file lies between rows of one day and of two days."""
+    land, root = tmp_path / "land", str(tmp_path / "jumps")
+    land.mkdir()
+
+    def arrive(name, prices):
+        day = dt.date(2024, 1, 1)
+        spark.createDataFrame([("a", "f", i, dt.datetime(2024, 1, *at), day, p) for i, (at, p) in enumerate(prices)],
+                              "coin_id string, source_file string, line_no int, landed_at timestamp, "
+                              "snapshot_date date, price_usd double").write.parquet(str(land / f"market_quotes_{name}.parquet"))
+        monitors.start_price_jumps(stream_table(spark, str(land), "market_quotes*"), root)
+        return [(r.landed_at.day, r.landed_at.hour, r.prev_price, r.price_usd)
+                for r in monitors.price_jumps(spark, root).orderBy("landed_at").collect()]
+
+    assert arrive("a", [((1, 8), 100.0), ((1, 12), 150.0), ((3, 9), 155.0)]) == [(1, 12, 100.0, 150.0)]
+    late = arrive("b", [((1, 10), 140.0), ((2, 9), 300.0)])
+    assert late == [(1, 10, 100.0, 140.0), (2, 9, 150.0, 300.0), (3, 9, 300.0, 155.0)]
+
+
+@pytest.mark.parametrize("job, table", [
+    (ingest.incremental_snapshot_ingest, "snapshot_files"), (boards.live_top_n_board, "market_quotes"),
+    (monitors.hourly_price_windows, "market_quotes"), (monitors.response_health_stream, "market_responses"),
+    (monitors.price_jump_alerts, "market_quotes")])
+def test_streams_over_empty_tables(spark, odd, tmp_path, job, table):
+    for name in {table, "asset_dim", "date_dim"}:
+        pq.write_table(pq.read_table(f"{odd}/{name}.parquet").slice(0, 0), str(tmp_path / f"{name}.parquet"))
+    assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_a_date_replaced_by_a_file_without_records_becomes_empty(spark, tmp_path):
+    from tests.test_warehouse import GOLDEN
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.land(spark.createDataFrame(GOLDEN, STAGE_SCHEMA))
+    ingest.start_raw_zone_ingest(spark, wh.raw_root, wh, str(tmp_path / "checkpoint"))
+    assert wh.read("fact").count() == 7
+    (tmp_path / "wh/raw/dt=2024-01-07/later.csv").write_text(",".join(STAGE_SCHEMA.fieldNames()) + "\n")
+    for file in (tmp_path / "wh/raw/dt=2024-01-07").glob("*part-*"):
+        file.unlink()
+    ingest.start_raw_zone_ingest(spark, wh.raw_root, wh, str(tmp_path / "checkpoint"))
+    assert wh.read("fact").count() == 4
 
 
 def test_raw_zone_stream_equals_batch_load_and_resumes(spark, tmp_path):
     from tests.test_warehouse import GOLDEN
-    from quotestar.schemas import STAGE_SCHEMA
     golden = spark.createDataFrame(GOLDEN, STAGE_SCHEMA)
     wh = Warehouse(spark, str(tmp_path / "wh"))
     first_two = golden.where(F.col("snapshot_date") < F.lit("2024-01-07").cast("date"))
