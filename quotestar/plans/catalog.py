@@ -18,12 +18,19 @@ SQL_NAMES = {"stage": "crypto_raw_stage", "asset_dim": "crypto_asset_dim", "date
              "fact": "crypto_market_snapshot_fact"}
 
 
-def publish(wh: Warehouse, namespace: str = NAMESPACE) -> None:
+def _location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
+
+
+def publish(wh: Warehouse, namespace: str = NAMESPACE, replace: bool = False) -> None:
     """Make the four tables of ``wh`` available to SQL as ``namespace.<name>``.
 
     The tables stay where the warehouse keeps them; absent ones are created empty.
-    A name that stands for another warehouse's folder is pointed to this one, and
-    the other folder keeps its rows. A name that holds rows of its own is an error.
+    A name already published for ``wh`` stays as it is. One that stands for another
+    warehouse's folder is an error, or with ``replace`` pointed to this one; the
+    other folder keeps its rows. A name that holds rows of its own is always an
+    error. SQL inserts that leave out ``insert_ts`` get the current time.
     """
     spark = wh.spark
     wh.create()
@@ -33,9 +40,14 @@ def publish(wh: Warehouse, namespace: str = NAMESPACE) -> None:
         if spark.catalog.tableExists(name):
             if spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not a published warehouse table")
+            if _location(spark, name).removeprefix("file:") == wh.path(table).removeprefix("file:"):
+                continue
+            if not replace:
+                raise ValueError(f"{name} is published for another warehouse")
             spark.sql(f"DROP TABLE {name}")
         split = f"PARTITIONED BY ({PARTITIONED[table]})" if table in PARTITIONED else ""
-        spark.sql(f"CREATE TABLE {name} ({SCHEMAS[table].toDDL()}) USING parquet {split} LOCATION '{wh.path(table)}'")
+        columns = SCHEMAS[table].toDDL().replace("insert_ts TIMESTAMP", "insert_ts TIMESTAMP DEFAULT current_timestamp()")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {split} LOCATION '{wh.path(table)}'")
         if split:
             spark.sql(f"MSCK REPAIR TABLE {name}")
 
@@ -57,5 +69,5 @@ def warehouse_sql_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Publish stage, dimensions and fact as SQL tables and describe their columns."""
     wh = existing_warehouse(spark, folder, "published", fact=True)
     wh.stage(stage_of_quotes(quotes(spark, folder)))
-    publish(wh)
+    publish(wh, replace=True)
     return reduce(DataFrame.unionByName, [describe(spark, table) for table in SQL_NAMES])
