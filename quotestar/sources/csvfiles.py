@@ -91,19 +91,19 @@ def _record_values_ok(r: Column) -> Column:
 
 
 def with_validation(files: DataFrame, content: str = "content") -> DataFrame:
-    """Add ``_records`` (data records), ``data_rows`` and ``problem``.
+    """Add ``_header``, ``_records`` (data records), ``data_rows`` and ``problem``.
 
     ``problem`` is 'header' if the header is not the nine stage columns in
     order, else 'value' if a record does not have nine fields, a quote is not
     closed or a numeric, rank or date field does not parse, else 'coin_id' if a coin_id is empty,
     else null.
     """
-    recs = csv_records(F.col(content))
-    df = files.withColumn("_all", recs)
-    header = F.try_element_at("_all", F.lit(1))
+    # As the output of a generator, the records are split once, however often they are used.
+    df = files.select("*", F.explode(F.array(csv_records(F.col(content)))).alias("_all"))
+    header = F.col("_header")
     data = F.when(F.size("_all") > 1, F.slice("_all", 2, F.size("_all") - 1)).otherwise(
         F.array().cast(RECORDS_TYPE))
-    df = df.withColumn("_records", data)
+    df = df.withColumns({"_header": F.try_element_at("_all", F.lit(1)), "_records": data})
     expected = F.array(*[F.lit(c) for c in STAGE_COLUMNS])
     header_ok = F.coalesce(header == expected, F.lit(False))
     values_ok = F.forall("_records", _record_values_ok)
@@ -140,18 +140,19 @@ def with_column_types(validated: DataFrame) -> DataFrame:
     'string'. Fields are not trimmed, and extra fields beyond the header are
     ignored. Works row by row, no shuffle.
     """
-    header = F.coalesce(F.try_element_at(csv_records(F.col("content")), F.lit(1)),
-                        F.array().cast(T.ArrayType(T.StringType())))
+    header = F.coalesce("_header", F.array().cast(T.ArrayType(T.StringType())))
 
-    def kind(i: Column) -> Column:
-        vals = F.filter(F.transform("_records", lambda r: F.try_element_at(r, i + 1)),
-                        lambda v: v.isNotNull())
+    def narrowest(vals: Column) -> Column:
         return (F.when(F.size(vals) == 0, F.lit("string"))
                 .when(F.forall(vals, is_integer), F.lit("bigint"))
                 .when(F.forall(vals, is_number), F.lit("double"))
                 .when(F.forall(vals, is_date), F.lit("date"))
                 .otherwise(F.lit("string")))
 
+    def kind(i: Column) -> Column:
+        vals = F.filter(F.transform("_records", lambda r: F.try_element_at(r, i + 1)), lambda v: v.isNotNull())
+        return F.transform(F.array(vals), narrowest)[0]  # within the lambda, the values are computed once
+
     return validated.withColumn("_header", header).withColumn("_columns", F.transform("_header", lambda h, i: F.struct(
         (i + 1).cast("int").alias("position"), h.alias("column_name"), kind(i).alias("inferred_type")))).drop("_header")
 

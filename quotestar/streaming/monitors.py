@@ -59,18 +59,23 @@ def hourly_price_windows(spark: SparkSession, folder: str) -> DataFrame:
 ORDER = ["landed_at", "source_file", "line_no"]
 _PRICE = "source_file string, line_no int, landed_at timestamp, snapshot_date date, price_usd double"
 PRICES = f"coin_id string, {_PRICE}, day date, batch_id long"
-MOVES = f"coin_id string, {_PRICE}, prev_price double, day date"
-DAY_ENDS = "coin_id string, opening struct<{0}>, closing struct<{0}>, day date".format(
+MOVES = f"coin_id string, {_PRICE}, prev_price double, day date, batch_id long"
+DAY_ENDS = "coin_id string, opening struct<{0}>, closing struct<{0}>, day date, batch_id long".format(
     "landed_at timestamp, source_file string, line_no int, snapshot_date date, price_usd double")
 
 
-def start_price_jumps(stream: DataFrame, root: str):
-    """Keep each coin's price moves between successive arrived rows current.
+def _jumps(moves: DataFrame, threshold: float) -> DataFrame:
+    return moves.where(F.abs(F.col("price_usd") / F.col("prev_price") - 1) > threshold)
 
-    Arrived prices are stored by landing day. After every batch the moves of the
-    days it touched are worked out anew, so a late file also corrects the moves
-    around its rows. Each coin's first and last price of every day are kept as well:
-    they give the moves from one day to the next (see ``price_jumps``).
+
+def start_price_jumps(stream: DataFrame, root: str, threshold: float = 0.1):
+    """Keep the price moves of more than ``threshold`` between a coin's successive arrived rows current.
+
+    Arrived prices are stored in order of landing day, so that one day is read
+    without the others. After every batch the moves of the days it touched are worked
+    out anew, so a late file also corrects the alerts around its rows; of each day, what
+    the latest batch wrote counts. Each coin's first and last price of every day are
+    kept as well: they give the moves from one day to the next (see ``price_jumps``).
     """
     spark = stream.sparkSession
 
@@ -78,37 +83,40 @@ def start_price_jumps(stream: DataFrame, root: str):
         rows = batch.where(F.col("coin_id").isNotNull() & (F.col("price_usd") > 0)).select(
             "coin_id", "source_file", "line_no", "landed_at", "snapshot_date", "price_usd",
             utc_date("landed_at").alias("day"))
-        write_batch(rows, f"{root}/prices", batch_id, ("day",))
+        write_batch(rows.sortWithinPartitions("day"), f"{root}/prices", batch_id)
         days = touched(rows, "day")
         if not days:
             return
         stored = read_sink(spark, f"{root}/prices", PRICES).where(F.col("day").isin(days)).drop("batch_id")
         keyed = stored.withColumns({"_key": F.struct("coin_id", "day"), "_hour": utc_hour("landed_at")})
         moves = lag_in_arrival_order(keyed, "_key", ORDER, "price_usd", "_hour").where("_prev is not null")
-        replace_dates(moves.withColumnRenamed("_prev", "prev_price").drop("_key", "_hour"), f"{root}/moves", "day")
+        moves = moves.withColumnRenamed("_prev", "prev_price").drop("_key", "_hour")
+        write_batch(_jumps(moves, threshold), f"{root}/moves", batch_id)
         whole = F.struct(*ORDER, "snapshot_date", "price_usd")
-        replace_dates(stored.groupBy("coin_id", "day").agg(F.min(whole).alias("opening"), F.max(whole).alias("closing")),
-                      f"{root}/day_ends", "day")
+        write_batch(stored.groupBy("coin_id", "day").agg(F.min(whole).alias("opening"), F.max(whole).alias("closing")),
+                    f"{root}/day_ends", batch_id)
 
     return run_to_end(stream, handle, f"{root}/checkpoint")
 
 
 def price_jumps(spark: SparkSession, root: str, threshold: float = 0.1) -> DataFrame:
-    """The moves of more than ``threshold`` among all rows that have arrived so far."""
+    """The alerts for all rows that have arrived so far, with the ``threshold`` that the stream was started with."""
     by_day = Window.partitionBy("coin_id").orderBy("day")  # a row per coin and day
-    overnight = (read_sink(spark, f"{root}/day_ends", DAY_ENDS)
+    ends = read_sink(spark, f"{root}/day_ends", DAY_ENDS)
+    latest = F.broadcast(ends.groupBy("day").agg(F.max("batch_id").alias("batch_id")))  # a row per day
+    overnight = (ends.join(latest, ["day", "batch_id"])
                  .withColumn("prev_price", F.lag("closing.price_usd").over(by_day)).where("prev_price is not null")
                  .select("coin_id", "opening.*", "prev_price"))
-    moves = read_sink(spark, f"{root}/moves", MOVES).drop("day").unionByName(overnight)
-    return moves.withColumn("change", F.col("price_usd") / F.col("prev_price") - 1).where(
-        F.abs("change") > threshold).select("coin_id", "source_file", "line_no", "landed_at", "snapshot_date",
+    moves = read_sink(spark, f"{root}/moves", MOVES).join(latest, ["day", "batch_id"]).drop("day", "batch_id")
+    return moves.unionByName(_jumps(overnight, threshold)).withColumn(
+        "change", F.col("price_usd") / F.col("prev_price") - 1).select("coin_id", "source_file", "line_no", "landed_at", "snapshot_date",
                                             "prev_price", "price_usd", "change")
 
 
 def price_jump_alerts(spark: SparkSession, folder: str, threshold: float = 0.1) -> DataFrame:
     """Streaming alerts of price moves above 10 percent between arrived observations."""
     root = fresh_dir(spark, "price-jumps")
-    start_price_jumps(stream_table(spark, folder, MARKET_QUOTES), root)
+    start_price_jumps(stream_table(spark, folder, MARKET_QUOTES), root, threshold)
     return price_jumps(spark, root, threshold)
 
 
