@@ -56,4 +56,4 @@ def live_top_n_board(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
     """Each snapshot date's top 10, maintained while raw rows stream in."""
     root = fresh_dir(spark, "live-board")
     start_board(stream_table(spark, folder, MARKET_QUOTES), root, n)
-    return read_sink(spark, f"{root}/board", BOARD)
+    return read_sink(spark, f"{root}/board", BOARD).select(*BOARD_COLUMNS)

@@ -61,7 +61,7 @@ def incremental_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, f"{root}/warehouse")
     wh.seed(assets=read_table(spark, folder, ASSET_DIM), dates=read_table(spark, folder, DATE_DIM))
     start_ingest(stream_table(spark, folder, SNAPSHOT_FILES), root, wh)
-    return read_sink(spark, f"{root}/current", f"file_id long, {STAGE_SCHEMA.toDDL()}")
+    return read_sink(spark, f"{root}/current", f"file_id long, {STAGE_SCHEMA.toDDL()}").select(*INGEST_COLUMNS)
 
 
 def raw_zone_stream(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -190,4 +190,5 @@ def response_health_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming health counts of the market endpoint per fetch hour and currency."""
     root = fresh_dir(spark, "response-health")
     start_response_health(stream_table(spark, folder, MARKET_RESPONSES), root)
-    return read_sink(spark, f"{root}/counts", HEALTH)
+    return read_sink(spark, f"{root}/counts", HEALTH).select(
+        "hour", "currency", "responses", "errors", "unusable", "empty", "objects")
