@@ -17,42 +17,71 @@ from quotestar.streaming.common import (read_sink, run_to_end, stream_table, tou
 
 
 # -- hourly price windows ------------------------------------------------------
-WINDOWS = ("coin_id string, window_start timestamp, rows long, priced long, min_price double, max_price double, "
-           "avg_price double, batch_id long")
+_WINDOW = "coin_id string, window_start timestamp, rows long, priced long, min_price double, max_price double"
+WINDOW_PARTS = f"{_WINDOW}, total double, batch_id long"
+WINDOWS = f"{_WINDOW}, avg_price double, batch_id long"
 
 
-def hourly_windows(stream: DataFrame) -> DataFrame:
-    """Per coin and one-hour tumbling window of landing time: rows, priced rows and
-    min, max and mean price. A row counts however late its file reaches the stream, so
-    windows stay in the state: one small row per coin and hour."""
-    rows = stream.where(F.col("coin_id").isNotNull())
-    return rows.groupBy("coin_id", F.window("landed_at", "1 hour")).agg(
+def window_parts(rows: DataFrame) -> DataFrame:
+    """What ``rows`` add to each coin's one-hour window of landing time."""
+    timed = rows.where(F.col("coin_id").isNotNull() & F.col("landed_at").isNotNull())
+    return timed.groupBy("coin_id", utc_hour("landed_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.count("price_usd").alias("priced"),
         F.min("price_usd").alias("min_price"), F.max("price_usd").alias("max_price"),
-        F.avg("price_usd").alias("avg_price")).select(
-        "coin_id", F.col("window.start").alias("window_start"), "rows", "priced",
-        "min_price", "max_price", "avg_price")
+        F.sum("price_usd").alias("total"))
 
 
-def start_hourly_windows(stream: DataFrame, out: str, checkpoint: str):
-    """Run the windows in update mode; each batch's updated windows are stored by batch."""
+def merged_windows(parts: DataFrame) -> DataFrame:
+    """Per coin and window: rows, priced rows and min, max and mean price, null without prices."""
+    return parts.groupBy("coin_id", "window_start").agg(
+        F.sum("rows").alias("rows"), F.sum("priced").alias("priced"),
+        F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"),
+        (F.sum("total") / F.nullif(F.sum("priced"), F.lit(0))).alias("avg_price"))
+
+
+def start_hourly_windows(stream: DataFrame, root: str):
+    """Emit each hour's windows once a row of a later hour has arrived, and again if a late row changes the hour.
+
+    What every batch adds to its hours is kept in a table, not in the stream's
+    state, and only hours that a batch closes or changes are read again. A
+    replayed batch overwrites its own rows in both tables, so nothing counts twice.
+    """
+    spark = stream.sparkSession
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
-    return run_to_end(hourly_windows(stream), handle, checkpoint, "update")
+        write_batch(window_parts(batch).sortWithinPartitions("window_start"), f"{root}/parts", batch_id)
+        parts = read_sink(spark, f"{root}/parts", WINDOW_PARTS).where(F.col("batch_id") <= batch_id)
+        own, second = F.col("batch_id") == batch_id, F.unix_timestamp("window_start")
+        newest, before = parts.agg(F.max(second), F.max(F.when(~own, second))).first()
+        if newest is None:
+            return
+        # The newest hour is still open; the one that was newest before may be closed now.
+        due = own if before is None else own | (F.col("window_start") == F.timestamp_seconds(F.lit(before)))
+        closed = parts.where(F.col("window_start") < F.timestamp_seconds(F.lit(newest)))
+        hours = F.broadcast(closed.where(due).select("window_start").distinct())  # a row per hour
+        write_batch(merged_windows(closed.join(hours, "window_start")), f"{root}/windows", batch_id)
+
+    return run_to_end(stream, handle, f"{root}/checkpoint")
 
 
-def latest_window_rows(spark: SparkSession, out: str) -> DataFrame:
-    """Each window's latest emitted aggregate."""
-    rows = read_sink(spark, out, WINDOWS)
+def closed_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The windows of all closed hours, as last emitted."""
     keep = ["coin_id", "window_start", "rows", "priced", "min_price", "max_price", "avg_price"]
-    return arg_max(rows, ["coin_id", "window_start"], ["batch_id"], keep)
+    return arg_max(read_sink(spark, f"{root}/windows", WINDOWS), ["coin_id", "window_start"], ["batch_id"], keep)
+
+
+def all_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The closed windows and those of the newest hour as far as its rows have arrived."""
+    parts = read_sink(spark, f"{root}/parts", WINDOW_PARTS)
+    newest = F.broadcast(parts.agg(F.max("window_start").alias("window_start")))  # one row
+    return closed_windows(spark, root).unionByName(merged_windows(parts.join(newest, "window_start")))
 
 
 def hourly_price_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Per-coin price statistics in one-hour windows of landing time, streamed."""
     root = fresh_dir(spark, "hourly-windows")
-    start_hourly_windows(stream_table(spark, folder, MARKET_QUOTES), f"{root}/windows", f"{root}/checkpoint")
-    return latest_window_rows(spark, f"{root}/windows")
+    start_hourly_windows(stream_table(spark, folder, MARKET_QUOTES), root)
+    return all_windows(spark, root)
 
 
 # -- price jump alerts ---------------------------------------------------------

@@ -39,15 +39,20 @@ def test_every_coin_has_a_profile(spark):
     assert got == {"a": (19, True), "b": (0, False)}
 
 
-def test_late_file_changes_its_own_window_and_known_coins_raise_no_alert(spark, tmp_path):
-    folder = str(tmp_path / "in")
-    land(spark, folder, "market_quotes_1", [quote("a", 1.0, dt.datetime(2024, 1, 2, 15))])
-    for step in (1, 2):
-        monitors.start_hourly_windows(
-            stream_table(spark, folder, "market_quotes"), f"{tmp_path}/w", f"{tmp_path}/c")
-        if step == 1:
-            land(spark, folder, "market_quotes_2", [quote("a", 3.0, dt.datetime(2024, 1, 1, 9))])
-    assert monitors.latest_window_rows(spark, f"{tmp_path}/w").count() == 2
+def test_hours_are_emitted_once_closed_and_again_when_a_late_row_changes_them(spark, tmp_path):
+    folder, root = str(tmp_path / "in"), str(tmp_path / "hours")
+    nine, three, four = (dt.datetime(2024, 1, *at) for at in ((1, 9), (2, 15), (2, 16)))
+    arriving = [  # prices and landing times of each file, and the closed hours after it: rows, lowest and mean price
+        ([(1.0, three)], []),
+        ([(3.0, nine)], [(1, 3.0, 3.0)]),
+        ([(5.0, nine), (7.0, four)], [(1, 1.0, 1.0), (2, 3.0, 4.0)]),
+    ]
+    for i, (prices, closed) in enumerate(arriving):
+        land(spark, folder, f"market_quotes_{i}", [quote("a", *p) for p in prices])
+        monitors.start_hourly_windows(stream_table(spark, folder, "market_quotes"), root)
+        got = monitors.closed_windows(spark, root).select("rows", "min_price", "avg_price").collect()
+        assert sorted(map(tuple, got)) == closed
+    assert sorted(r["priced"] for r in monitors.all_windows(spark, root).collect()) == [1, 1, 2]
 
 
 def test_streams_without_alerts_return_no_rows(spark, tmp_path):

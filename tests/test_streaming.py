@@ -89,10 +89,8 @@ def test_hourly_windows_across_batches(spark, odd, tmp_path):
     land = str(tmp_path / "land")
     land_in_parts(spark, odd, "market_quotes", land, 3)
     root = str(tmp_path / "hourly")
-    monitors.start_hourly_windows(stream_table(spark, land, "market_quotes", max_files=1),
-                                  f"{root}/windows", f"{root}/checkpoint")
-    got = monitors.latest_window_rows(spark, f"{root}/windows")
-    assert rows(got) == rows(monitors.hourly_price_windows(spark, odd))
+    monitors.start_hourly_windows(stream_table(spark, land, "market_quotes", max_files=1), root)
+    assert rows(monitors.all_windows(spark, root)) == rows(monitors.hourly_price_windows(spark, odd))
 
 
 def test_response_health_matches_batch(spark, odd, tmp_path):
