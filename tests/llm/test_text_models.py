@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import identify_language
+from corpus_pipeline import BATCH_ROWS, TEXTS_PER_BATCH, identify_language, limit_batches
 from quotestar.llm import jobs
 from quotestar.llm.language_id import predict_languages, train_language_model
 from quotestar.llm.personal_data import find_personal_data, fixed_spans, reliabilities
@@ -128,3 +128,14 @@ def test_long_logs_of_addresses_take_little_time(spark):
 def test_documents_stay_if_no_language_is_labelled(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
     assert identify_language(spark, docs, "").count() == 2
+
+
+def test_pipeline_lowers_batches_but_keeps_smaller_ones(spark):
+    before = spark.conf.get(BATCH_ROWS)
+    try:
+        for own, expected in (("10000", TEXTS_PER_BATCH), ("0", TEXTS_PER_BATCH), ("50", 50)):
+            spark.conf.set(BATCH_ROWS, own)
+            limit_batches(spark)
+            assert int(spark.conf.get(BATCH_ROWS)) == expected
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
