@@ -20,10 +20,21 @@ from quotestar.sources.tables import read_table
 
 # Documents whose language is less certain than this go.
 LEAST_CERTAINTY = 0.3
+# Rows handed to a Python worker at a time. Each row holds a whole text, and the
+# executor and its workers keep several batches in memory.
+TEXTS_PER_BATCH = 1_000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Set the session to batches of at most ``TEXTS_PER_BATCH`` rows; a smaller setting stays."""
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= TEXTS_PER_BATCH:
+        spark.conf.set(BATCH_ROWS, str(TEXTS_PER_BATCH))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents whose language can be told; all of them if none is labelled with one."""
+    limit_batches(spark)
     model = train_language_model(docs)
     if not model.languages:
         return docs
@@ -41,6 +52,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Rows have keys of their own here, as ids may be missing or repeated.
     """
+    limit_batches(spark)
     rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
     groups = similar_documents(rows.select(F.col("row_key").alias("doc_id"), "text")).select(
         F.col("doc_id").alias("row_key"), "component_id")
@@ -58,6 +70,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences."""
+    limit_batches(spark)
     return pack_documents(docs)
 
 
