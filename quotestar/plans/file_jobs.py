@@ -70,9 +70,9 @@ def raw_files_stage_load(spark: SparkSession, folder: str) -> DataFrame:
     without a coin_id are appended too. A copy with a wrong header or an
     unparsable value appends nothing and is listed by ``rejected_files``.
     """
-    v = freeze(validated_files(spark, folder))
+    v = validated_files(spark, folder)
     ok = v.where(F.col("problem").isNull() | (F.col("problem") == "coin_id"))
-    rows = freeze(csvfiles.typed_rows(ok, ("file_id",)))
+    rows = csvfiles.typed_rows(ok, ("file_id",))
     wh = Warehouse(spark, fresh_dir(spark, "raw-stage"))
     wh.report("rejected_files", v.where(F.col("problem").isin("header", "value")).select("file_id", "path", "problem"))
     wh.stage(rows, mode="append")

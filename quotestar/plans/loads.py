@@ -132,7 +132,7 @@ def fact_backfill_replace(spark: SparkSession, folder: str, end: str = HISTORY_E
     dates = [r["snapshot_date"] for r in daily.select("snapshot_date").distinct().collect()]
     wh.report("unresolved", unresolved(daily, wh.read("asset_dim"), wh.read("date_dim")))
     fresh = resolve_keys(daily, wh.read("asset_dim"), wh.read("date_dim")).withColumn("insert_ts", wh.now)
-    wh.replace_dates("fact", freeze(fresh.select(*FACT_SCHEMA.fieldNames())), dates)
+    wh.replace_dates("fact", fresh.select(*FACT_SCHEMA.fieldNames()), dates)
     return wh.facts()
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from quotestar.plans.raw_zone import RAW_COLUMNS
 from quotestar.session import fresh_dir
-from quotestar.sources.writes import spread
+from quotestar.sources.writes import write_partitions
 from quotestar.sources.tables import quotes
 
 
 def write_partitioned(rows: DataFrame, path: str, column: str = "snapshot_date") -> None:
     """Store rows split by date, so date predicates read only their partitions."""
-    spread(rows, column).write.mode("overwrite").partitionBy(column).parquet(path)
+    write_partitions(rows, path, column)
 
 
 def scan_dates(spark: SparkSession, path: str, start: str, end: str,

@@ -1,63 +1,58 @@
-"""Date-partitioned writes sized for the data.
-
-Rows are range-partitioned on the partition columns with a row hash as
-tie-break: many small dates share one task (few tiny files, parallel tasks),
-and a large date is split over several tasks instead of landing in one. The
-task count follows the row count and the number of distinct dates, so a
-one-day load of a few rows is one file and a long history of small days is
-written in parallel.
+"""Date-partitioned writes that compute and write every row once.
+
+Rows are rebalanced on the partition columns: small dates share a task, and
+adaptive execution splits a date that holds much of the table over several.
+Nothing is counted or sampled beforehand, so the rows need not be kept for it.
+
+Spark writes the partitions aside and puts them in place after the last task, so
+a write that fails leaves the table as it was.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-# Rows one task writes, at most (about 100 MB of Parquet for these tables).
-ROWS_PER_WRITE_TASK = 2_000_000
-# Distinct partition values per task below which more tasks do not pay off.
-VALUES_PER_WRITE_TASK = 16
-
+# Least shuffled data of a write task. Every date is a file of its own, so tasks
+# with many small dates take long well before they hold much data.
+LEAST_TASK = "16k"
+LEAST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
-def write_tasks(rows: DataFrame, *columns: str, rows_per_task: int = ROWS_PER_WRITE_TASK) -> int:
-    """How many tasks should write ``rows`` partitioned by ``columns``."""
-    stats = rows.agg(F.count(F.lit(1)).alias("n"),
-                     F.approx_count_distinct(F.struct(*columns)).alias("d")).first()
-    by_size = math.ceil((stats["n"] or 0) / rows_per_task)
-    by_values = min(rows.sparkSession.sparkContext.defaultParallelism,
-                    math.ceil((stats["d"] or 0) / VALUES_PER_WRITE_TASK))
-    return max(1, by_size, by_values)
 
-
-def spread(rows: DataFrame, *columns: str, rows_per_task: int = ROWS_PER_WRITE_TASK) -> DataFrame:
-    """Arrange ``rows`` for a write partitioned by ``columns``.
-
-    Reads ``rows`` once to size the write, so pass a frame that is cheap to
-    recompute (frozen, cached or read straight from files).
-    """
-    n = write_tasks(rows, *columns, rows_per_task=rows_per_task)
-    if n == 1:
-        return rows.repartition(1)  # unlike coalesce, leaves the work before it spread out
-    return rows.repartitionByRange(n, *[F.col(c) for c in columns], F.xxhash64(*rows.columns))
+def write_partitions(rows: DataFrame, path: str, *columns: str, mode: str = "overwrite") -> None:
+    """Write ``rows`` partitioned by ``columns``; ``overwrite`` replaces only partitions that ``rows`` hold."""
+    conf = rows.sparkSession.conf
+    before = conf.get(LEAST_TASK_SETTING)
+    conf.set(LEAST_TASK_SETTING, LEAST_TASK)
+    try:
+        (rows.hint("rebalance", *columns).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*columns).parquet(path))
+    finally:
+        conf.set(LEAST_TASK_SETTING, before)
 
 
-def replace_dates(rows: DataFrame, path: str, column: str, dates: Collection[dt.date] = ()) -> None:
-    """Overwrite the date partitions of a table that ``rows`` or ``dates`` name.
+def replace_dates(rows: DataFrame, path: str, column: str, dates: Collection[dt.date] = ()) -> set[dt.date | None]:
+    """Overwrite the date partitions of a table that ``rows`` or ``dates`` name; return those with rows.
 
     A date of ``dates`` without rows ends up empty; all other partitions stay.
+    Rows without a date share a partition, returned as None.
     """
-    filled = {r[0] for r in rows.select(column).distinct().collect()} if dates else set()
-    (spread(rows, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+    seen = Observation()
+    write_partitions(rows.observe(seen, F.collect_set(F.struct(column)).alias("dates")), path, column)
+    try:
+        found = seen.get["dates"]
+    except Py4JJavaError:  # Spark keeps no metrics of a plan that it finds to be empty
+        found = rows.select(column).distinct().collect()
+    filled = {r[0] for r in found}
     emptied = sorted(set(dates) - filled - {None})
-    if not emptied:
-        return
-    # A dynamic overwrite leaves such dates alone, so each one's folder is overwritten with no rows.
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path).where(F.col(column).isin(emptied))
-    nothing = rows.sparkSession.createDataFrame([], rows.drop(column).schema)
-    for row in stored.select(column).distinct().collect():
-        nothing.write.mode("overwrite").parquet(f"{path}/{column}={row[0]}")
+    if emptied:
+        # A dynamic overwrite leaves such dates alone, so each one's folder is overwritten with no rows.
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path).where(F.col(column).isin(emptied))
+        nothing = rows.sparkSession.createDataFrame([], rows.drop(column).schema)
+        for row in stored.select(column).distinct().collect():
+            nothing.write.mode("overwrite").parquet(f"{path}/{column}={row[0]}")
+    return filled

@@ -43,11 +43,7 @@ def start_board(stream: DataFrame, root: str, n: int = 10):
         latest = files.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
         current = drop_repeats(rows.join(latest, ["source_file", "landed_at"], "left_semi"))
         top = top_n_by_market_cap(daily_rows(current), n).withColumn("position", F.col("position").cast("int"))
-        top = top.select(*BOARD_COLUMNS).persist()  # the write reads it several times
-        try:
-            replace_dates(top, board, "snapshot_date", days)
-        finally:
-            top.unpersist()
+        replace_dates(top.select(*BOARD_COLUMNS), board, "snapshot_date", days)
 
     return run_to_end(stream, handle, f"{root}/checkpoint")
 

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotestar.sources.writes import spread
-
+from quotestar.sources.writes import write_partitions
 
 # Files one micro-batch takes at most; the rest follow in the next batches.
 FILES_PER_BATCH = 1000
@@ -27,18 +26,13 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int = F
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows under ``batch_id``; a replay overwrites them.
-
-    The rows are kept in memory for the write only: sizing and range sampling
-    read them, and recomputing them (a parse, a top N) would triple the work.
-    """
-    out = df.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-    try:
-        arranged = spread(out, *partitions) if partitions else out
-        (arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partitions, "batch_id").parquet(path))
-    finally:
-        out.unpersist()
+    """Write one micro-batch's rows under ``batch_id``; a replay overwrites them."""
+    out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if partitions:
+        write_partitions(out, path, *partitions, "batch_id")
+    else:
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(path))
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

@@ -3,10 +3,13 @@ as Parquet (and CSV) folders under one root.
 
 Loads are idempotent by default (``mode="replace"``): the stage and fact
 partitions of the loaded dates are overwritten, so a rerun leaves the same
-rows. ``mode="append"`` keeps the append-only behaviour of a plain
-insert-and-forget loader, where a rerun duplicates rows. Dimensions are
-insert-only and are always written before the fact, so rerunning repairs a
-crash between writes. One writer per warehouse: reading the highest key and
+rows. Each row is then written once to the stage and once to the fact; later
+steps read the partitions just written. ``mode="append"`` keeps the append-only
+behaviour of a plain insert-and-forget loader, where a rerun duplicates rows.
+
+A write that fails leaves its table as it was. Rows that a load cannot take fail
+its first write, so such a load changes nothing. Dimensions are insert-only and
+are always written before the fact, so rerunning repairs a crash between writes. One writer per warehouse: reading the highest key and
 appending new keys is not a transaction.
 """
 
@@ -24,7 +27,7 @@ from quotestar.schemas import (ASSET_COLUMNS, ASSET_SCHEMA, DATE_COLUMNS, DATE_S
                                FACT_COLUMNS, FACT_SCHEMA, REQUIRED, STAGE_COLUMNS, STAGE_SCHEMA)
 from quotestar.session import freeze
 from quotestar.sources.csvfiles import read_snapshot_csv, write_snapshot_csv
-from quotestar.sources.writes import replace_dates, spread
+from quotestar.sources.writes import replace_dates, write_partitions
 
 SCHEMAS = {"stage": STAGE_SCHEMA, "asset_dim": ASSET_SCHEMA, "date_dim": DATE_SCHEMA,
            "fact": FACT_SCHEMA}
@@ -87,15 +90,19 @@ class Warehouse:
 
     def _append(self, table: str, rows: DataFrame) -> None:
         if table in PARTITIONED:
-            part = PARTITIONED[table]
-            w = spread(rows, part).write.mode("append").partitionBy(part)
+            write_partitions(rows, self.path(table), PARTITIONED[table], mode="append")
         else:
-            w = rows.write.mode("append")
-        w.parquet(self.path(table))
+            rows.write.mode("append").parquet(self.path(table))
+
+    def replace_dates(self, table: str, rows: DataFrame, dates: Collection[dt.date] = ()) -> DataFrame:
+        """Overwrite the date partitions that ``rows`` or ``dates`` name; dates without rows become empty.
 
-    def replace_dates(self, table: str, rows: DataFrame, dates: Collection[dt.date] = ()) -> None:
-        """Overwrite the date partitions that ``rows`` or ``dates`` name; dates without rows become empty."""
-        replace_dates(rows, self.path(table), PARTITIONED[table], dates)
+        Returns the rows written, read from their partitions.
+        """
+        filled = replace_dates(rows, self.path(table), PARTITIONED[table], dates)
+        day = F.col(PARTITIONED[table])
+        written = day.isin(sorted(filled - {None}))
+        return self.read(table).where(written | day.isNull() if None in filled else written)
 
     def seed(self, assets: DataFrame | None = None, dates: DataFrame | None = None,
              fact: DataFrame | None = None) -> None:
@@ -122,18 +129,21 @@ class Warehouse:
         return read_snapshot_csv(self.spark, self.raw_root, dates=dates)
 
     # -- loads -------------------------------------------------------------
-    def stage(self, rows: DataFrame, mode: str = "replace", dates: Collection[dt.date] = ()) -> None:
-        """Write rows to the stage: replace their dates (and ``dates``), or append.
+    def _write(self, table: str, rows: DataFrame, mode: str, dates: Collection[dt.date] = ()) -> DataFrame:
+        """Write dated rows and return them: read back if they replace their dates, else as given."""
+        if mode == "replace":
+            return self.replace_dates(table, rows, dates)
+        if mode != "append":
+            raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
+        self._append(table, rows)
+        return rows
+
+    def stage(self, rows: DataFrame, mode: str = "replace", dates: Collection[dt.date] = ()) -> DataFrame:
+        """Write rows to the stage: replace their dates (and ``dates``), or append. Returns the staged rows.
 
         The stage takes rows as they landed, also those without a date.
         """
-        out = rows.select(*STAGE_COLUMNS)
-        if mode == "replace":
-            self.replace_dates("stage", out, dates)
-        elif mode == "append":
-            self._append("stage", out)
-        else:
-            raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
+        return self._write("stage", rows.select(*STAGE_COLUMNS), mode, dates)
 
     def upsert_assets(self, stage: DataFrame, variants: str = "first") -> DataFrame:
         """Append assets of ``stage`` unknown to the asset dimension; return them."""
@@ -155,42 +165,34 @@ class Warehouse:
     def unresolved(self, stage: DataFrame) -> DataFrame:
         return unresolved(stage, self.read("asset_dim"), self.read("date_dim"))
 
-    def load_facts(self, stage: DataFrame, mode: str = "replace") -> DataFrame:
-        """Write the fact rows of ``stage`` (dimensions must already hold its keys);
-        return the rows written, without their insert time."""
-        rows = require(self.fact_rows(stage), REQUIRED["fact"], "fact").withColumn("insert_ts", self.now)
-        rows = freeze(rows.select(*FACT_SCHEMA.fieldNames()))
-        self._write_facts(rows, mode)
-        return rows.select(*FACT_COLUMNS)
+    def load_facts(self, stage: DataFrame, mode: str = "replace", dates: Collection[dt.date] = ()) -> DataFrame:
+        """Write the fact rows of ``stage`` (dimensions must already hold its keys).
 
-    def _write_facts(self, rows: DataFrame, mode: str, dates: Collection[dt.date] = ()) -> None:
-        if mode == "replace":
-            self.replace_dates("fact", rows, dates)
-        elif mode == "append":
-            self._append("fact", rows)
-        else:
-            raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
+        In replace mode, dates of ``dates`` without rows become empty. Returns the
+        rows written, without their insert time; read them before the next load
+        replaces their dates.
+        """
+        rows = require(self.fact_rows(stage), REQUIRED["fact"], "fact").withColumn("insert_ts", self.now)
+        return self._write("fact", rows.select(*FACT_SCHEMA.fieldNames()), mode, dates).select(*FACT_COLUMNS)
 
     def load(self, snapshot: DataFrame, mode: str = "replace", variants: str = "first",
              land: bool = False, dates: Collection[dt.date] = ()) -> DataFrame:
-        """Load snapshot rows of any set of dates: (land,) stage, dimensions, fact.
+        """Load snapshot rows of any set of dates: stage, (land,) dimensions, fact.
 
         In replace mode, dates of ``dates`` without rows become empty.
 
         Rows without a coin_id must be set aside by the caller; they are
-        rejected here. Returns the fact rows written for the loaded dates.
-        The rows are frozen once, so every step reads the same input and the
-        stage need not be read back; dimensions are written before the fact.
+        rejected here. Returns the fact rows written for the loaded dates, as
+        ``load_facts`` does. Appended rows cannot be told from those staged
+        earlier, so they alone are frozen before they are staged.
         """
-        rows = freeze(require(snapshot.select(*STAGE_COLUMNS), ["coin_id"], "stage"))
+        rows = require(snapshot.select(*STAGE_COLUMNS), ["coin_id"], "stage")
+        rows = self.stage(freeze(rows) if mode == "append" else rows, mode, dates)
         if land:
             self.land(rows)
-        self.stage(rows, mode, dates)
         self.upsert_assets(rows, variants)
         self.upsert_dates(rows)
-        facts = freeze(require(self.fact_rows(rows), REQUIRED["fact"], "fact").withColumn("insert_ts", self.now))
-        self._write_facts(facts.select(*FACT_SCHEMA.fieldNames()), mode, dates)
-        return facts.select(*FACT_COLUMNS)
+        return self.load_facts(rows, mode, dates)
 
     def load_date(self, run_date: dt.date | str | None = None) -> DataFrame:
         """Load one date (the latest by default) from a stage that holds many.
@@ -205,9 +207,7 @@ class Warehouse:
             return self.facts([])
         self.upsert_assets(stage)
         self.upsert_dates(stage)
-        rows = require(self.fact_rows(self.stage_rows(day, day)), REQUIRED["fact"], "fact")
-        self.replace_dates("fact", rows.withColumn("insert_ts", self.now).select(*FACT_SCHEMA.fieldNames()), [day])
-        return self.facts([day])
+        return self.load_facts(self.stage_rows(day, day), dates=[day])
 
     def facts(self, dates: list | None = None) -> DataFrame:
         """Fact rows (without insert time), optionally of the given dates only."""
